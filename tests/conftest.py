@@ -52,6 +52,8 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return ("~null",)
+        if v.is_integer():
+            return ("f", v)
         return ("f", float(f"{v:.9g}"))
     if hasattr(v, "tolist") and not isinstance(v, (str, bytes)):
         v = v.tolist()
