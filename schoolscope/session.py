@@ -60,3 +60,30 @@ def work_path(spark: SparkSession, *parts: str) -> str:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
+_SHIPPED: set[int] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (once per context).
+
+    Jobs with a Python step call this; it zips the package and adds it with
+    ``addPyFile``, which is what ``--py-files`` does at submit time.
+    """
+    import zipfile
+
+    sc = spark.sparkContext
+    if id(sc) in _SHIPPED:
+        return
+    package = os.path.dirname(os.path.abspath(__file__))
+    fd, path = tempfile.mkstemp(prefix="schoolscope-", suffix=".zip")
+    os.close(fd)
+    with zipfile.ZipFile(path, "w") as archive:
+        for folder, _, files in os.walk(package):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    archive.write(full, os.path.relpath(full, os.path.dirname(package)))
+    sc.addPyFile(path)
+    _SHIPPED.add(id(sc))
