@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from schoolscope.functions import html
 from schoolscope.operators.enrich import run_rows
-from schoolscope.session import ship_package, shuffle_partitions
+from schoolscope.session import ship_package, shuffle_partitions, spread_by
 from schoolscope.sources.tables import append_table, read_table
 
 CARD_FIELDS = ["school_name", "address", "gs_rating", "academic_progress", "test_scores",
@@ -35,7 +35,7 @@ NEXT_SCHEMA = "page_id long, next_url string"
 def latest_fetches(pages: DataFrame) -> DataFrame:
     """Each page address once: its latest fetch (ties: larger page id)."""
     w = Window.partitionBy("url").orderBy(F.col("fetched_at").desc(), F.col("page_id").desc())
-    return pages.withColumn("__n", F.row_number().over(w)).where("__n = 1").drop("__n")
+    return spread_by(pages, "url").withColumn("__n", F.row_number().over(w)).where("__n = 1").drop("__n")
 
 
 def _cards_batches(batches):

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from schoolscope.session import shuffle_partitions
+from schoolscope.session import checkpoint_root, shuffle_partitions
 
 _PID, _POS, _TIE, _N, _OFF = "__pid", "__pos", "__tie", "__n", "__offset"
 
@@ -25,14 +25,17 @@ def dense_number(df: DataFrame, order: list[Column], id_col: str,
     Rows are range-partitioned on the order (plus a stable tiebreak, so even
     a third of identical rows spreads over many tasks), sorted within each
     partition, and numbered locally; a broadcast table of per-partition
-    counts turns local positions into global ones.
+    counts turns local positions into global ones.  The partitioned rows are
+    checkpointed once, so the counts and the numbering read the same stored
+    positions instead of sorting twice.
     """
     n = partitions or shuffle_partitions(df.sparkSession)
+    checkpoint_root(df.sparkSession)
     keyed = df.withColumn(_TIE, F.monotonically_increasing_id())
     sort = list(order) + [F.col(_TIE).asc()]
     ranged = (keyed.repartitionByRange(n, *sort).sortWithinPartitions(*sort)
               .withColumn(_PID, F.spark_partition_id())
-              .withColumn(_POS, F.monotonically_increasing_id()))
+              .withColumn(_POS, F.monotonically_increasing_id())).checkpoint()
     offsets = _partition_offsets(ranged)
     local = F.col(_POS) - F.shiftleft(F.col(_PID).cast("long"), 33)
     return (ranged.join(F.broadcast(offsets), _PID)
@@ -49,8 +52,9 @@ def global_rank(df: DataFrame, value: str, rank_col: str = "rank", descending: b
     ``value`` must not be NULL.
     """
     n = partitions or shuffle_partitions(df.sparkSession)
+    checkpoint_root(df.sparkSession)
     key = F.col(value).desc() if descending else F.col(value).asc()
-    ranged = df.repartitionByRange(n, key).withColumn(_PID, F.spark_partition_id())
+    ranged = df.repartitionByRange(n, key).withColumn(_PID, F.spark_partition_id()).checkpoint()
     offsets = _partition_offsets(ranged)
     local = F.rank().over(Window.partitionBy(_PID).orderBy(key))
     return (ranged.withColumn(rank_col, local)

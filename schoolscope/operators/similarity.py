@@ -1,7 +1,7 @@
 """Near-duplicate review texts by MinHash with banding.
 
 A text's shingles are its runs of 3 consecutive letter tokens.  Each text
-gets ``bands * rows`` MinHash values computed inside the row; texts whose
+gets ``bands * rows`` MinHash values from one aggregation; texts whose
 values agree on every row of some band become candidate pairs, and each
 candidate's exact Jaccard similarity decides.  With 15 bands of 5 rows a
 pair at similarity 0.8 is a candidate with probability above 0.997, while
@@ -15,28 +15,40 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from schoolscope.functions import letter_tokens
+from schoolscope.session import checkpoint_root, spread_by
 from schoolscope.sources.tables import read_table
 
 BANDS, ROWS = 15, 5
 THRESHOLD = 0.8
 
 
-def shingle_hashes(text: Column, size: int = 3) -> Column:
-    """Distinct 64-bit hashes of the text's runs of ``size`` tokens."""
-    tokens = letter_tokens(text)
+def shingle_hashes(tokens: Column, size: int = 3) -> Column:
+    """Distinct 64-bit hashes of the runs of ``size`` consecutive tokens.
+
+    ``tokens`` should be a column, not an expression: the lambda reads it
+    once per shingle.
+    """
     starts = F.when(F.size(tokens) >= size, F.sequence(F.lit(1), F.size(tokens) - (size - 1))) \
         .otherwise(F.array().cast("array<int>"))
-    shingles = F.transform(starts, lambda i: F.array_join(F.slice(tokens, i, size), " "))
-    return F.array_distinct(F.transform(shingles, lambda s: F.xxhash64(s)))
+    return F.array_distinct(F.transform(starts, lambda i: F.xxhash64(
+        *[F.element_at(tokens, i + j) for j in range(size)])))
 
 
-def _seeded(k: int):
-    """The k-th hash function of the family, as a one-argument lambda."""
-    return lambda h: F.xxhash64(h, F.lit(k))
+def text_id(text: Column) -> Column:
+    """A 128-bit id of the text (two independent 64-bit hashes)."""
+    return F.struct(F.xxhash64(text).alias("h1"), F.xxhash64(text, F.lit(1)).alias("h2"))
 
 
-def minhash_signature(hashes: Column, count: int) -> list[Column]:
-    return [F.array_min(F.transform(hashes, _seeded(k))) for k in range(count)]
+def minhash_signatures(shingled: DataFrame, count: int) -> DataFrame:
+    """``count`` MinHash values per text id.
+
+    Shingle hashes are exploded and reduced with ``count`` ``min``
+    aggregates in one code-generated aggregation; long texts are combined
+    partially on the map side.
+    """
+    exploded = shingled.select("tid", F.explode("sh").alias("h"))
+    mins = [F.min(F.xxhash64("h", F.lit(k))).alias(f"m{k}") for k in range(count)]
+    return exploded.groupBy("tid").agg(*mins)
 
 
 def near_duplicate_pairs(texts: DataFrame, threshold: float = THRESHOLD, bands: int = BANDS,
@@ -45,28 +57,33 @@ def near_duplicate_pairs(texts: DataFrame, threshold: float = THRESHOLD, bands:
 
     ``texts`` has one column ``text`` of distinct values.
     """
-    shingled = (texts.select("text", shingle_hashes(F.col("text")).alias("sh"))
-                .where(F.size("sh") > 0))
-    sig = shingled.select("text", "sh", F.array(*minhash_signature(F.col("sh"), bands * rows)).alias("mh"))
-    buckets = sig.select("text", F.explode(F.array(*[
-        F.struct(F.lit(b).alias("band"), F.xxhash64(F.slice("mh", b * rows + 1, rows)).alias("bucket"))
-        for b in range(bands)])).alias("b")).select("text", "b.band", "b.bucket")
+    checkpoint_root(texts.sparkSession)
+    tokens = texts.select("text", letter_tokens(F.col("text")).alias("tokens")).checkpoint()
+    shingled = (tokens.select(text_id(F.col("text")).alias("tid"), "text",
+                              shingle_hashes(F.col("tokens")).alias("sh"))
+                .where(F.size("sh") > 0)).checkpoint()
+    sig = minhash_signatures(shingled, bands * rows)
+    band_keys = F.array(*[
+        F.struct(F.lit(b).alias("band"),
+                 F.xxhash64(*[F.col(f"m{b * rows + i}") for i in range(rows)]).alias("bucket"))
+        for b in range(bands)])
+    buckets = sig.select("tid", F.explode(band_keys).alias("b")).select("tid", "b.band", "b.bucket")
     left, right = buckets.alias("l"), buckets.alias("r")
     candidates = (left.join(right, (F.col("l.band") == F.col("r.band"))
                             & (F.col("l.bucket") == F.col("r.bucket"))
-                            & (F.col("l.text") < F.col("r.text")))
-                  .select(F.col("l.text").alias("review_a"), F.col("r.text").alias("review_b"))
-                  .distinct())
-    sa = shingled.select(F.col("text").alias("review_a"), F.col("sh").alias("sa"))
-    sb = shingled.select(F.col("text").alias("review_b"), F.col("sh").alias("sb"))
-    scored = candidates.join(sa, "review_a").join(sb, "review_b").select(
-        "review_a", "review_b",
+                            & (F.col("l.tid") < F.col("r.tid")))
+                  .select(F.col("l.tid").alias("ta"), F.col("r.tid").alias("tb")).distinct())
+    sa = shingled.select(F.col("tid").alias("ta"), F.col("text").alias("a"), F.col("sh").alias("sa"))
+    sb = shingled.select(F.col("tid").alias("tb"), F.col("text").alias("b"), F.col("sh").alias("sb"))
+    scored = candidates.join(sa, "ta").join(sb, "tb").select(
+        F.least("a", "b").alias("review_a"), F.greatest("a", "b").alias("review_b"),
         (F.size(F.array_intersect("sa", "sb")) / F.size(F.array_union("sa", "sb"))).alias("jaccard"))
     return scored.where(F.col("jaccard") >= threshold)
 
 
 def near_duplicate_reviews(reviews: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    texts = reviews.where(F.col("review").isNotNull()).select(F.col("review").alias("text")).distinct()
+    texts = spread_by(reviews.where(F.col("review").isNotNull()).select(F.col("review").alias("text")),
+                      "text").distinct()
     return near_duplicate_pairs(texts, threshold)
 
 

@@ -87,3 +87,25 @@ def ship_package(spark: SparkSession) -> None:
                     archive.write(full, os.path.relpath(full, os.path.dirname(package)))
     sc.addPyFile(path)
     _SHIPPED.add(id(sc))
+
+
+def parallelism(spark: SparkSession) -> int:
+    """Task slots worth filling: the larger of shuffle partitions and default parallelism."""
+    return max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+
+
+def spread_by(df, *keys: str):
+    """Hash-partition on ``keys`` into a fixed number of partitions.
+
+    Used right before a keyed step (distinct, window) that is CPU-heavy:
+    the step reuses this partitioning, and adaptive execution does not merge
+    an explicit partition count into a few large tasks.
+    """
+    return df.repartition(parallelism(df.sparkSession), *keys)
+
+
+def spread(df):
+    """Spread rows over the task slots before CPU-heavy per-row work, when the
+    input has fewer partitions than slots (for example one large file)."""
+    n = parallelism(df.sparkSession)
+    return df if df.rdd.getNumPartitions() >= n else df.repartition(n)

@@ -24,18 +24,48 @@ def ensure_namespace(spark: SparkSession, namespace: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace}")
 
 
+def _default_location(spark: SparkSession, name: str) -> str:
+    warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    db, _, table = name.rpartition(".")
+    return f"{warehouse}/{db}.db/{table}" if db else f"{warehouse}/{table}"
+
+
+def adopt_table(spark: SparkSession, name: str, partitioned: bool = False) -> None:
+    """Register a table whose files an earlier session left in the warehouse.
+
+    A session catalog forgets its tables when the session ends, while their
+    folders stay; registering the folder again lets a later run (or a
+    restarted stream) append to or replace the same table.
+    """
+    if "." in name:
+        ensure_namespace(spark, name.split(".")[0])
+    if spark.catalog.tableExists(name):
+        return
+    location = _default_location(spark, name)
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(location)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(path) and fs.listStatus(path):
+        spark.catalog.createTable(name, path=location, source="parquet")
+        if partitioned:
+            spark.catalog.recoverPartitions(name)
+
+
 def append_table(df: DataFrame, name: str) -> None:
     """Append to a catalog table, creating it (and its namespace) when absent."""
-    if "." in name:
-        ensure_namespace(df.sparkSession, name.split(".")[0])
+    adopt_table(df.sparkSession, name)
     df.write.mode("append").format("parquet").saveAsTable(name)
 
 
 def overwrite_table(df: DataFrame, name: str) -> None:
     """Replace a catalog table with ``df``; a rerun gives the same table."""
-    if "." in name:
-        ensure_namespace(df.sparkSession, name.split(".")[0])
-    df.write.mode("overwrite").format("parquet").saveAsTable(name)
+    spark = df.sparkSession
+    adopt_table(spark, name)
+    if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType == "EXTERNAL":
+        columns = [f.name for f in spark.table(name).schema.fields]
+        df.select(*columns).write.mode("overwrite").insertInto(name)
+    else:
+        df.write.mode("overwrite").format("parquet").saveAsTable(name)
 
 
 def publish_view(df: DataFrame, name: str) -> None:
@@ -43,6 +73,14 @@ def publish_view(df: DataFrame, name: str) -> None:
     df.createOrReplaceTempView(name)
 
 
+def append_temp_view(df: DataFrame, name: str) -> DataFrame:
+    """Append rows to a session-scoped view, creating it when absent."""
+    spark = df.sparkSession
+    combined = spark.table(name).unionByName(df) if spark.catalog.tableExists(name) else df
+    combined.createOrReplaceTempView(name)
+    return combined
+
+
 def union_batches(*dfs: DataFrame) -> DataFrame:
     """Concatenate results by column name, keeping duplicates."""
     return reduce(lambda a, b: a.unionByName(b), dfs)

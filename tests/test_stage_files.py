@@ -89,3 +89,19 @@ def test_incremental_fact_appends_once(spark):
     keys = {r.review_key for r in new.collect()}
     stored = {r.review_key for r in incremental.keyed_fact(read_table(spark, folder, "staged_reviews")).collect()}
     assert not keys & stored
+
+
+def test_dashboard_file_names_and_types(spark, tmp_path):
+    from schoolscope.sources.dashboard_csv import read_dashboard_csv
+    from schoolscope.sources.tables import append_temp_view
+    path = tmp_path / "schools.csv"
+    # Made-up dashboard file in the display layout.
+    path.write_text('School Name,City,Composite Score,lat,lon,School Types,IsHigh\n'
+                    '"Oak, Elm",X,6.5,33.1,-117.2,"[\'High school\']",True\n'
+                    'Pine,Y,NaN,33.2,-117.3,[],False\n', encoding="utf-8")
+    df = read_dashboard_csv(spark, str(path))
+    rows = {r.school_name: r for r in df.collect()}
+    assert rows["Oak, Elm"].composite_score == 6.5 and rows["Oak, Elm"].school_types == ["High school"]
+    assert rows["Pine"].composite_score is None and rows["Pine"].is_high is False
+    append_temp_view(df, "run_rows")
+    assert append_temp_view(df, "run_rows").count() == 4
