@@ -111,12 +111,14 @@ def school_detail(reviews: DataFrame, name: str | None = None, address: str | No
                                        F.col("address"))).alias("b"))
                    .select(F.col("b.school_name").alias("school_name"),
                            F.col("b.address").alias("address")))
-        rows = reviews.join(busiest, ["school_name", "address"])
+        rows = reviews.join(F.broadcast(busiest), ["school_name", "address"])
     else:
         rows = reviews.where((F.col("school_name") == name) & (F.col("address") == address))
+    # One school, so one row of figures: broadcast, and the school's rows are
+    # never gathered into one join partition.
     stats = rows.groupBy("school_name", "address").agg(
         F.count(F.lit(1)).alias("review_count"), F.avg("polarity").alias("mean_polarity"))
-    return rows.join(stats, ["school_name", "address"]).select(
+    return rows.join(F.broadcast(stats), ["school_name", "address"]).select(
         "school_name", "address", "review", "polarity", "sentiment", "positive_highlights",
         "negative_highlights", "review_count", "mean_polarity")
 

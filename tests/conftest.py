@@ -54,6 +54,8 @@ def _norm(v):
             return ("~null",)
         if v.is_integer():
             return ("f", v)
+        if abs(v) < 1e-12:
+            return ("f", 0.0)
         return ("f", float(f"{v:.9g}"))
     if hasattr(v, "tolist") and not isinstance(v, (str, bytes)):
         v = v.tolist()
