@@ -16,7 +16,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from schoolscope.session import work_path
+from schoolscope.session import spread, spread_by, work_path
 from schoolscope.sources.tables import read_table
 
 LABELS = ["Positive", "Neutral", "Negative"]
@@ -46,7 +46,7 @@ def sentiment_pipeline(features: int = 1 << 18, max_iter: int = 100) -> Pipeline
 
 def train_sentiment(staged: DataFrame, model_path: str | None = None) -> PipelineModel:
     """Fit on the training share only and store the model when a path is given."""
-    model = sentiment_pipeline().fit(training_rows(staged))
+    model = sentiment_pipeline().fit(spread(training_rows(staged)))
     if model_path:
         model.write().overwrite().save(model_path)
     return model
@@ -64,7 +64,7 @@ def label_texts(model: PipelineModel, texts: DataFrame) -> DataFrame:
 
 def classify_raw_reviews(staged: DataFrame, raw: DataFrame, model_path: str | None = None) -> DataFrame:
     model = train_sentiment(staged, model_path)
-    texts = raw.select(F.col("review_text").alias("text")).distinct()
+    texts = spread_by(raw.select(F.col("review_text").alias("text")), "text").distinct()
     return label_texts(model, texts).withColumnRenamed("text", "review_text")
 
 

@@ -193,8 +193,8 @@ _DASHBOARDS: dict = {}
 
 
 def dashboard_for(spark: SparkSession, tables: str) -> Dashboard:
-    """One cached dashboard per session and table folder."""
-    key = (id(spark), tables)
+    """One cached dashboard per running application, session and table folder."""
+    key = (spark.sparkContext.applicationId, id(spark), tables)
     if key not in _DASHBOARDS:
         _DASHBOARDS[key] = Dashboard(read_table(spark, tables, "staged_schools"))
     return _DASHBOARDS[key]

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from schoolscope.functions import letter_tokens, school_id
 from schoolscope.operators.ranking import global_rank, rank_within
 from schoolscope.schemas import STAGED_REVIEW_COLUMNS, STAGED_SCHOOL_COLUMNS
+from schoolscope.session import spread
 from schoolscope.sources.tables import read_table
 
 
@@ -125,8 +126,9 @@ def school_detail(reviews: DataFrame, name: str | None = None, address: str | No
 
 def frequent_review_terms(reviews: DataFrame, k: int = 20) -> DataFrame:
     """The k most frequent words per sentiment label, ties at the boundary kept."""
-    counts = (reviews.where(F.col("review").isNotNull() & F.col("sentiment").isNotNull())
-              .select("sentiment", F.explode(letter_tokens("review")).alias("token"))
+    labelled = spread(reviews.where(F.col("review").isNotNull() & F.col("sentiment").isNotNull())
+                      .select("sentiment", "review"))
+    counts = (labelled.select("sentiment", F.explode(letter_tokens("review")).alias("token"))
               .groupBy("sentiment", "token").agg(F.count(F.lit(1)).alias("occurrences")))
     ranked = rank_within(counts, ["sentiment"], "occurrences", "rank", descending=True)
     return ranked.where(F.col("rank") <= k).select("sentiment", "token", "occurrences", "rank")

@@ -152,3 +152,19 @@ def test_review_expansion_repeats_school_rows(spark):
         "page_id long, url string, review_link string, page_no int, fetched_at timestamp, html string")
     rows = x.collect_school_reviews(schools, pages, "r1", "b", dt.datetime(2026, 2, 1), salts=4).collect()
     assert sorted((r.school_name, r.review_text) for r in rows) == [("A", "Nice & calm")] * 2
+
+
+def test_odd_pages_run_through_every_extraction_job(spark):
+    """Pages with missing elements, repeats and junk still give well-formed rows."""
+    root = tables_dir("odd")
+    report = x.listing_extraction_report_job(spark, root).collect()
+    cards = x.collect_school_listings(spark.read.parquet(f"{root}/listing_pages.parquet"), "odd-run",
+                                      dt.datetime(2026, 1, 1)).collect()
+    assert len(report) == spark.read.parquet(f"{root}/listing_pages.parquet").count()
+    assert sum(r.unnamed_cards for r in report) >= sum(1 for c in cards if c.error) >= 0
+    assert all((c.school_name is None) == (c.error == "missing name") for c in cards)
+    assert all(c.school_types is not None for c in cards)
+    reviews = x.collect_school_reviews_job(spark, root, batch_id="odd", extracted_at=dt.datetime(2026, 1, 1),
+                                           table="raw.odd_reviews").collect()
+    assert all(r.review_text and r.review_text == r.review_text.strip() for r in reviews)
+    x.pending_review_pages_job(spark, root).collect()
