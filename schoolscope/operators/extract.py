@@ -202,7 +202,7 @@ def collect_school_listings_job(spark: SparkSession, tables: str, batch_id: str
                                 table: str = "raw.raw_schools") -> DataFrame:
     """Extract the cards of every stored listing page and append them to the raw table."""
     rows = collect_school_listings(read_table(spark, tables, "listing_pages"), batch_id, extracted_at)
-    append_table(rows, table)
+    append_table(rows, table, partition_by=["batch_id"])
     return rows
 
 
@@ -212,7 +212,7 @@ def collect_school_reviews_job(spark: SparkSession, tables: str, run: str | None
     """Expand one run's school rows into reviews and append them to the raw table."""
     rows = collect_school_reviews(read_table(spark, tables, "raw_schools"),
                                   read_table(spark, tables, "review_pages"), run, batch_id, extracted_at)
-    append_table(rows, table)
+    append_table(rows, table, partition_by=["batch_id"])
     return rows
 
 

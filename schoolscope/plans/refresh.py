@@ -41,12 +41,14 @@ def refresh_all(spark: SparkSession, tables: str, stage_root: str | None = None,
 
     schools_table = f"raw.raw_schools{sfx}"
     append_table(extract.collect_school_listings(read_table(spark, tables, "listing_pages"),
-                                                 batch_id, extracted_at), schools_table)
+                                                 batch_id, extracted_at), schools_table,
+                 partition_by=["batch_id"])
     raw_schools = spark.table(schools_table).drop("error")
 
     reviews_table = f"raw.raw_reviews{sfx}"
     append_table(extract.collect_school_reviews(raw_schools, read_table(spark, tables, "review_pages"),
-                                                batch_id, batch_id, extracted_at), reviews_table)
+                                                batch_id, batch_id, extracted_at), reviews_table,
+                 partition_by=["batch_id"])
     raw_reviews = spark.table(reviews_table)
 
     run_schools = raw_schools.where(raw_schools.batch_id == batch_id)

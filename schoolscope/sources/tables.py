@@ -51,10 +51,17 @@ def adopt_table(spark: SparkSession, name: str, partitioned: bool = False) -> No
             spark.catalog.recoverPartitions(name)
 
 
-def append_table(df: DataFrame, name: str) -> None:
-    """Append to a catalog table, creating it (and its namespace) when absent."""
-    adopt_table(df.sparkSession, name)
-    df.write.mode("append").format("parquet").saveAsTable(name)
+def append_table(df: DataFrame, name: str, partition_by: list[str] | None = None) -> None:
+    """Append to a catalog table, creating it (and its namespace) when absent.
+
+    ``partition_by`` lays the table out in folders per value (raw tables use
+    the run id), so a query for one run reads only that run's files.
+    """
+    adopt_table(df.sparkSession, name, partitioned=bool(partition_by))
+    writer = df.write.mode("append").format("parquet")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.saveAsTable(name)
 
 
 def overwrite_table(df: DataFrame, name: str) -> None:
