@@ -41,6 +41,7 @@ JOBS = {
     "top_schools_by_city": dashboard.top_schools_by_city_job,
     "composite_percentile_by_city": dashboard.composite_percentile_by_city_job,
     "school_review_counts": reviews.school_review_counts_job,
+    "school_scorecard": reviews.school_scorecard_job,
     "school_sentiment_ranking": reviews.school_sentiment_ranking_job,
     "sentiment_by_category": reviews.sentiment_by_category_job,
     "rating_sentiment_correlation": reviews.rating_sentiment_correlation_job,

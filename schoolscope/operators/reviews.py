@@ -82,6 +82,27 @@ def rating_sentiment_correlation(schools: DataFrame, reviews: DataFrame) -> Data
     return stats.select("city", "schools", F.when(defined, pearson).alias("pearson"))
 
 
+def school_scorecard(schools: DataFrame, reviews: DataFrame) -> DataFrame:
+    """One profile row per staged school: listing figures and review figures.
+
+    Both sides are reduced to one row per school id before the join, so the
+    join meets one row per school however many reviews it has.  Schools
+    without reviews get 0 reviews and NULL polarity and shares.
+    """
+    listed = (_keyed(schools).where(F.col("school_id").isNotNull()).groupBy("school_id").agg(
+        F.min("school_name").alias("school_name"), F.min("address").alias("address"),
+        F.count(F.lit(1)).alias("listing_rows"), F.count_distinct("city").alias("cities"),
+        F.max("gso_rating").alias("gso_rating"), F.max("composite_score").alias("composite_score")))
+    totals = _review_totals(reviews)
+    n = F.col("n")
+    return listed.join(totals, "school_id", "left").select(
+        "school_id", "school_name", "address", "listing_rows", "cities", "gso_rating",
+        "composite_score", F.coalesce(n, F.lit(0)).alias("reviews"),
+        F.try_divide(F.col("pol_sum"), F.col("pol_n")).alias("mean_polarity"),
+        F.try_divide(F.col("pos").cast("double"), n).alias("positive_share"),
+        F.try_divide(F.col("neg").cast("double"), n).alias("negative_share"))
+
+
 def orphan_reviews(reviews: DataFrame, schools: DataFrame) -> DataFrame:
     """Reviews whose key is NULL or matches no staged school."""
     known = _keyed(schools).where(F.col("school_id").isNotNull()).select("school_id").distinct()
@@ -205,6 +226,10 @@ def rating_sentiment_correlation_job(spark: SparkSession, tables: str) -> DataFr
     return rating_sentiment_correlation(_staged(spark, tables, "staged_schools"), _staged(spark, tables))
 
 
+def school_scorecard_job(spark: SparkSession, tables: str) -> DataFrame:
+    return school_scorecard(_staged(spark, tables, "staged_schools"), _staged(spark, tables))
+
+
 def orphan_reviews_job(spark: SparkSession, tables: str) -> DataFrame:
     return orphan_reviews(_staged(spark, tables), _staged(spark, tables, "staged_schools"))
 
@@ -289,6 +314,20 @@ SELECT city, count(*)::BIGINT AS schools,
 FROM p GROUP BY city
 """
 
+SCHOOL_SCORECARD_SQL = f"""
+WITH l AS (SELECT {_SID} AS school_id, min(school_name) AS school_name, min(address) AS address,
+                  count(*)::BIGINT AS listing_rows, count(DISTINCT city)::BIGINT AS cities,
+                  max(gso_rating) AS gso_rating, max(composite_score) AS composite_score
+           FROM staged_schools WHERE {_SID} IS NOT NULL GROUP BY 1),
+r AS (SELECT {_SID} AS school_id, count(*) AS n, avg(polarity) AS mp,
+             count(*) FILTER (WHERE sentiment = 'Positive') AS pos,
+             count(*) FILTER (WHERE sentiment = 'Negative') AS neg
+      FROM staged_reviews WHERE {_SID} IS NOT NULL GROUP BY 1)
+SELECT l.*, coalesce(r.n, 0)::BIGINT AS reviews, r.mp AS mean_polarity,
+       r.pos::DOUBLE / r.n AS positive_share, r.neg::DOUBLE / r.n AS negative_share
+FROM l LEFT JOIN r USING (school_id)
+"""
+
 ORPHAN_REVIEWS_SQL = f"""
 WITH k AS (SELECT DISTINCT {_SID} AS school_id FROM staged_schools WHERE {_SID} IS NOT NULL)
 SELECT {_SID} AS school_id,

@@ -5,6 +5,7 @@ from tests.conftest import assert_same_rows, duck, tables_dir
 
 CASES = [
     (r.school_review_counts_job, r.SCHOOL_REVIEW_COUNTS_SQL),
+    (r.school_scorecard_job, r.SCHOOL_SCORECARD_SQL),
     (r.school_sentiment_ranking_job, r.SCHOOL_SENTIMENT_RANKING_SQL),
     (r.sentiment_by_category_job, r.SENTIMENT_BY_CATEGORY_SQL),
     (r.rating_sentiment_correlation_job, r.RATING_SENTIMENT_CORRELATION_SQL),
