@@ -71,24 +71,26 @@ def split_checked(checked: DataFrame, clean_table: str, quarantine_table: str) -
 
 
 def geocode_coverage(raw: DataFrame, gazetteer: DataFrame) -> DataFrame:
-    """Per city of the latest run: addresses resolved, missed or ambiguous."""
-    rows = run_rows(raw, None)
-    nulls = rows.groupBy("city").agg(F.count_if(F.col("address").isNull()).alias("null_address_rows"))
-    addresses = (rows.where(F.col("address").isNotNull()).select("city", "address").distinct()
-                 .withColumn("addr_key", address_key("address")))
-    matched = addresses.join(resolved_gazetteer(gazetteer).select("addr_key", "candidates"),
-                             "addr_key", "left")
+    """Per city of the latest run: addresses resolved, missed or ambiguous.
+
+    One scan of the run: rows are counted per (city, address), NULL address
+    included, then the non-NULL addresses meet the per-key gazetteer counts.
+    """
+    per_address = (run_rows(raw, None).groupBy("city", "address")
+                   .agg(F.count(F.lit(1)).alias("n"))
+                   .withColumn("addr_key", address_key("address")))
+    matched = per_address.join(resolved_gazetteer(gazetteer).select("addr_key", "candidates"),
+                               "addr_key", "left")
+    has = F.col("address").isNotNull()
     stats = matched.groupBy("city").agg(
-        F.count(F.lit(1)).alias("addresses"),
-        F.count_if(F.col("candidates").isNotNull()).alias("matched"),
-        F.count_if(F.col("candidates") > 1).alias("ambiguous"))
-    return (nulls.join(stats, "city", "left").select(
-        "city", "null_address_rows",
-        F.coalesce("addresses", F.lit(0)).alias("addresses"),
-        F.coalesce("matched", F.lit(0)).alias("matched"),
-        F.coalesce("ambiguous", F.lit(0)).alias("ambiguous"),
-        (F.coalesce("addresses", F.lit(0)) - F.coalesce("matched", F.lit(0))).alias("unmatched"),
-        F.try_divide(F.col("matched").cast("double"), F.col("addresses")).alias("match_rate")))
+        F.coalesce(F.sum(F.when(~has, F.col("n"))), F.lit(0)).alias("null_address_rows"),
+        F.count_if(has).alias("addresses"),
+        F.count_if(has & F.col("candidates").isNotNull()).alias("matched"),
+        F.count_if(has & (F.col("candidates") > 1)).alias("ambiguous"))
+    return stats.select(
+        "city", F.col("null_address_rows").cast("long"), "addresses", "matched", "ambiguous",
+        (F.col("addresses") - F.col("matched")).alias("unmatched"),
+        F.try_divide(F.col("matched").cast("double"), F.col("addresses")).alias("match_rate"))
 
 
 def staged_school_checks_job(spark: SparkSession, tables: str,
