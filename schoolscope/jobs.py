@@ -42,6 +42,8 @@ JOBS = {
     "composite_percentile_by_city": dashboard.composite_percentile_by_city_job,
     "school_review_counts": reviews.school_review_counts_job,
     "school_scorecard": reviews.school_scorecard_job,
+    "highlight_terms_by_category": reviews.highlight_terms_by_category_job,
+    "city_rating_distribution": reviews.city_rating_distribution_job,
     "school_sentiment_ranking": reviews.school_sentiment_ranking_job,
     "sentiment_by_category": reviews.sentiment_by_category_job,
     "rating_sentiment_correlation": reviews.rating_sentiment_correlation_job,

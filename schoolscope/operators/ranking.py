@@ -76,6 +76,11 @@ def rank_within(df: DataFrame, groups: list[str], value: str, rank_col: str = "r
     values = df.groupBy(*groups, value).agg(cnt.alias(_N))
     order = F.col(value).desc() if descending else F.col(value).asc()
     better = Window.partitionBy(*groups).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    ranks = values.select(*groups, value,
+    ranks = values.select(*[F.col(g).alias(f"__g{i}") for i, g in enumerate(groups)],
+                          F.col(value).alias("__v"),
                           (F.coalesce(F.sum(_N).over(better), F.lit(0)) + 1).cast("int").alias(rank_col))
-    return df.join(ranks, [*groups, value])
+    # NULL is a group of its own, so the keys are matched null-safely.
+    cond = F.col(value) == F.col("__v")
+    for i, g in enumerate(groups):
+        cond = cond & df[g].eqNullSafe(F.col(f"__g{i}"))
+    return df.join(ranks, cond).drop("__v", *[f"__g{i}" for i in range(len(groups))])

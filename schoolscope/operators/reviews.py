@@ -155,6 +155,41 @@ def frequent_review_terms(reviews: DataFrame, k: int = 20) -> DataFrame:
     return ranked.where(F.col("rank") <= k).select("sentiment", "token", "occurrences", "rank")
 
 
+def highlight_terms_by_category(schools: DataFrame, reviews: DataFrame, k: int = 10) -> DataFrame:
+    """The k most frequent words of positive and of negative highlights per score category.
+
+    Word counts are formed per school first, so a school with a tenth of all
+    reviews reaches the join with its categories as one row per word; each
+    school's words then count once in every category of that school.
+    """
+    sides = F.array(F.struct(F.lit("positive").alias("side"), F.col("positive_highlights").alias("t")),
+                    F.struct(F.lit("negative").alias("side"), F.col("negative_highlights").alias("t")))
+    words = (spread(_keyed(reviews).where(F.col("school_id").isNotNull())
+                    .select("school_id", F.explode(sides).alias("h")))
+             .where(F.col("h.t").isNotNull())
+             .select("school_id", F.col("h.side").alias("side"),
+                     F.explode(letter_tokens(F.col("h.t"))).alias("token"))
+             .groupBy("school_id", "side", "token").agg(F.count(F.lit(1)).alias("n")))
+    categories = (_keyed(schools).where(F.col("school_id").isNotNull())
+                  .select("school_id", "score_category").distinct())
+    counts = (words.join(categories, "school_id").groupBy("score_category", "side", "token")
+              .agg(F.sum("n").alias("occurrences")))
+    ranked = rank_within(counts, ["score_category", "side"], "occurrences", "rank")
+    return ranked.where(F.col("rank") <= k).select("score_category", "side", "token",
+                                                   "occurrences", "rank")
+
+
+def city_rating_distribution(schools: DataFrame) -> DataFrame:
+    """Located school rows per city and whole site rating (NULL is its own bucket), with shares."""
+    from schoolscope.operators.dashboard import located_schools
+    rows = located_schools(schools).where(F.col("city").isNotNull())
+    buckets = (rows.groupBy("city", F.floor("gso_rating").cast("int").alias("rating"))
+               .agg(F.count(F.lit(1)).alias("schools")))
+    totals = buckets.groupBy("city").agg(F.sum("schools").alias("city_schools"))
+    return buckets.join(totals, "city").select(
+        "city", "rating", "schools", (F.col("schools") / F.col("city_schools")).alias("share"))
+
+
 def repeated_school_listings(schools: DataFrame) -> DataFrame:
     """Schools listed more than once and the mart rows each one will produce."""
     loc = ["school_name", "address", "city", "coordinates", "latitude", "longitude"]
@@ -247,6 +282,14 @@ def frequent_review_terms_job(spark: SparkSession, tables: str, k: int = 20) ->
     return frequent_review_terms(_staged(spark, tables), k)
 
 
+def highlight_terms_by_category_job(spark: SparkSession, tables: str, k: int = 10) -> DataFrame:
+    return highlight_terms_by_category(_staged(spark, tables, "staged_schools"), _staged(spark, tables), k)
+
+
+def city_rating_distribution_job(spark: SparkSession, tables: str) -> DataFrame:
+    return city_rating_distribution(_staged(spark, tables, "staged_schools"))
+
+
 def repeated_school_listings_job(spark: SparkSession, tables: str) -> DataFrame:
     return repeated_school_listings(_staged(spark, tables, "staged_schools"))
 
@@ -363,6 +406,27 @@ SELECT sentiment, token, occurrences, rnk::INTEGER AS rank FROM (
 WHERE rnk <= 20
 """
 
+HIGHLIGHT_TERMS_BY_CATEGORY_SQL = f"""
+WITH c AS (SELECT DISTINCT {_SID} AS school_id, score_category FROM staged_schools WHERE {_SID} IS NOT NULL),
+h AS (SELECT {_SID} AS school_id, 'positive' AS side, positive_highlights AS t FROM staged_reviews
+      WHERE {_SID} IS NOT NULL AND positive_highlights IS NOT NULL
+      UNION ALL
+      SELECT {_SID}, 'negative', negative_highlights FROM staged_reviews
+      WHERE {_SID} IS NOT NULL AND negative_highlights IS NOT NULL),
+w AS (SELECT school_id, side, unnest(regexp_extract_all(lower(t), '\\p{{L}}+')) AS token FROM h),
+n AS (SELECT c.score_category, w.side, w.token, count(*)::BIGINT AS occurrences
+      FROM w JOIN c USING (school_id) GROUP BY 1, 2, 3),
+r AS (SELECT *, rank() OVER (PARTITION BY score_category, side ORDER BY occurrences DESC) AS rnk FROM n)
+SELECT score_category, side, token, occurrences, rnk::INTEGER AS rank FROM r WHERE rnk <= 10
+"""
+
+CITY_RATING_DISTRIBUTION_SQL = """
+WITH l AS (SELECT city, gso_rating FROM staged_schools
+           WHERE latitude IS NOT NULL AND longitude IS NOT NULL AND city IS NOT NULL),
+b AS (SELECT city, floor(gso_rating)::INTEGER AS rating, count(*)::BIGINT AS schools FROM l GROUP BY 1, 2)
+SELECT city, rating, schools, schools::DOUBLE / sum(schools) OVER (PARTITION BY city) AS share FROM b
+"""
+
 REPEATED_SCHOOL_LISTINGS_SQL = f"""
 SELECT {_SID} AS school_id, min(school_name) AS school_name, min(address) AS address,
        count(*)::BIGINT AS listing_rows,

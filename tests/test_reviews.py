@@ -6,6 +6,8 @@ from tests.conftest import assert_same_rows, duck, tables_dir
 CASES = [
     (r.school_review_counts_job, r.SCHOOL_REVIEW_COUNTS_SQL),
     (r.school_scorecard_job, r.SCHOOL_SCORECARD_SQL),
+    (r.highlight_terms_by_category_job, r.HIGHLIGHT_TERMS_BY_CATEGORY_SQL),
+    (r.city_rating_distribution_job, r.CITY_RATING_DISTRIBUTION_SQL),
     (r.school_sentiment_ranking_job, r.SCHOOL_SENTIMENT_RANKING_SQL),
     (r.sentiment_by_category_job, r.SENTIMENT_BY_CATEGORY_SQL),
     (r.rating_sentiment_correlation_job, r.RATING_SENTIMENT_CORRELATION_SQL),
