@@ -105,3 +105,39 @@ def test_dashboard_file_names_and_types(spark, tmp_path):
     assert rows["Pine"].composite_score is None and rows["Pine"].is_high is False
     append_temp_view(df, "run_rows")
     assert append_temp_view(df, "run_rows").count() == 4
+
+
+def test_stream_ignores_late_rewrites_of_loaded_names(spark, tmp_path):
+    import os
+    import time
+
+    from schoolscope.streaming import ingest
+    header = ",".join(s.STAGE_SCHEMAS["reviews"].fieldNames()) + "\n"
+    folder = tmp_path / "in"
+
+    def put(name, school, days_ago):
+        path = folder / "reviews" / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        # Made-up review record for the test.
+        path.write_text(header + f"{school},1 St,text,text,0.5,0.5,Positive,,,\n", encoding="utf-8")
+        stamp = time.time() - days_ago * 86400
+        os.utime(path, (stamp, stamp))
+
+    def run(remember):
+        ingest.start_stage_ingest(spark, str(folder), "reviews", f"staging.late_{remember}",
+                                  f"staging.late_rejects_{remember}", str(tmp_path / f"ck_{remember}"),
+                                  remember_files_for=f"{remember}d").awaitTermination()
+
+    results = {}
+    for remember in (36500, 7):
+        for f in folder.glob("**/*.csv"):
+            f.unlink()
+        put("a.csv", "A", 30)
+        run(remember)
+        put("b.csv", "B", 10)
+        run(remember)
+        put("a.csv", "A2", 5)
+        run(remember)
+        results[remember] = sorted(r.school_name for r in spark.table(f"staging.late_{remember}").collect())
+    assert results[36500] == ["A", "B"]
+    assert results[7] == ["A", "A2", "B"]
