@@ -79,6 +79,7 @@ JOBS = {
     "pending_listing_pages": extract.pending_listing_pages_job,
     "pending_review_pages": extract.pending_review_pages_job,
     "review_fetch_queue": extract.review_fetch_queue_job,
+    "review_response_gaps": extract.review_response_gaps_job,
     "stage_load_history": stage_files.stage_load_history_job,
     "rating_quantiles_approx": approx.rating_quantiles_approx_job,
     "school_entities": entities.school_entities_job,

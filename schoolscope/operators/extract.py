@@ -195,6 +195,41 @@ def review_fetch_queue(raw_schools: DataFrame, review_pages: DataFrame) -> DataF
     return links.join(stored, "review_link", "left_anti")
 
 
+def _text_count_batches(batches):
+    for batch in batches:
+        counts = [len(html.review_texts(page)) for page in batch.column("html").to_pylist()]
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("review_link"), batch.column("url"), batch.column("page_id"),
+             batch.column("fetched_at"), pa.array(counts, pa.int64())],
+            names=["review_link", "url", "page_id", "fetched_at", "texts"])
+
+
+def review_response_gaps(raw_schools: DataFrame, review_pages: DataFrame) -> DataFrame:
+    """Review links of the latest run whose stored pages hold no review text.
+
+    Such links are stored, so the fetch queue skips them, yet they add no
+    review rows: the pages are empty, changed layout or were cut off, and
+    need refetching.  Each page counts by its latest fetch.  Every fetch is
+    parsed where it is read into a small per-fetch text count, so the page
+    markup never crosses a shuffle; the latest fetch per address and the sum
+    per link are then chosen over those small rows.
+    """
+    ship_package(review_pages.sparkSession)
+    links = (valid_review_links(run_rows(raw_schools, None)).groupBy("review_link")
+             .agg(F.count(F.lit(1)).alias("school_rows")))
+    schema = "review_link string, url string, page_id long, fetched_at timestamp, texts long"
+    fetches = (review_pages.join(links.select("review_link"), "review_link", "left_semi")
+               .select("review_link", "url", "page_id", "fetched_at", "html")
+               .mapInArrow(_text_count_batches, schema))
+    latest = (fetches.groupBy("url")
+              .agg(F.max(F.struct("fetched_at", "page_id", "texts", "review_link")).alias("l"))
+              .select("l.*"))
+    per_link = (latest.groupBy("review_link")
+                .agg(F.count(F.lit(1)).alias("stored_pages"), F.sum("texts").alias("texts"),
+                     F.max("fetched_at").alias("last_fetched_at"))
+                .where("texts = 0").drop("texts"))
+    return links.join(per_link, "review_link")
+
 # Jobs over a folder of tables --------------------------------------------------
 
 def collect_school_listings_job(spark: SparkSession, tables: str, batch_id: str | None = None,
@@ -233,6 +268,11 @@ def review_fetch_queue_job(spark: SparkSession, tables: str) -> DataFrame:
                               read_table(spark, tables, "review_pages"))
 
 
+def review_response_gaps_job(spark: SparkSession, tables: str) -> DataFrame:
+    return review_response_gaps(read_table(spark, tables, "raw_schools"),
+                                read_table(spark, tables, "review_pages"))
+
+
 REVIEW_FETCH_QUEUE_SQL = """
 WITH run AS (SELECT batch_id FROM raw_schools ORDER BY extracted_at DESC, batch_id DESC LIMIT 1)
 SELECT review_link, count(*)::BIGINT AS school_rows FROM raw_schools

@@ -168,3 +168,52 @@ def test_odd_pages_run_through_every_extraction_job(spark):
                                            table="raw.odd_reviews").collect()
     assert all(r.review_text and r.review_text == r.review_text.strip() for r in reviews)
     x.pending_review_pages_job(spark, root).collect()
+
+
+def _response_gaps_by_hand(folder):
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    run = con.execute(f"SELECT batch_id FROM '{folder}/raw_schools.parquet' "
+                      "ORDER BY extracted_at DESC, batch_id DESC LIMIT 1").fetchone()[0]
+    links = {}
+    for (link,) in con.execute(f"SELECT review_link FROM '{folder}/raw_schools.parquet' "
+                               "WHERE batch_id = ?", [run]).fetchall():
+        if link is not None and link.startswith("http"):
+            links[link] = links.get(link, 0) + 1
+    latest = {}
+    for pid, url, link, fetched, page in con.execute(
+            f"SELECT page_id, url, review_link, fetched_at, html FROM '{folder}/review_pages.parquet'").fetchall():
+        if link in links and (url not in latest or (fetched, pid) > latest[url][:2]):
+            latest[url] = (fetched, pid, link, page)
+    per_link = {}
+    for fetched, _, link, page in latest.values():
+        pages, texts, last = per_link.get(link, (0, 0, fetched))
+        per_link[link] = (pages + 1, texts + len(h.review_texts(page)), max(last, fetched))
+    return {link: (links[link], pages, last.replace(tzinfo=None)) for link, (pages, texts, last) in per_link.items() if texts == 0}
+
+
+def test_response_gaps_match_brute_force(spark):
+    for folder in ("sf0.01", "odd"):
+        got = {r.review_link: (r.school_rows, r.stored_pages, r.last_fetched_at)
+               for r in x.review_response_gaps_job(spark, tables_dir(folder)).collect()}
+        assert got == _response_gaps_by_hand(tables_dir(folder))
+
+
+def test_response_gaps_count_only_the_latest_fetch(spark):
+    schools = spark.createDataFrame(
+        [("A", "https://s.example/a/", "r1", dt.datetime(2026, 1, 1)),
+         ("B", "https://s.example/b/", "r1", dt.datetime(2026, 1, 1)),
+         ("C", "https://s.example/c/", "r0", dt.datetime(2025, 1, 1))],
+        "school_name string, review_link string, batch_id string, extracted_at timestamp")
+    full = ('<div class="review-list-column"><div class="five-star-review"><div class="comment">'
+            '<span>Fine</span></div></div></div>')
+    empty = '<div class="review-list-column"></div>'
+    pages = spark.createDataFrame(
+        [(1, "https://s.example/a/", "https://s.example/a/", dt.datetime(2026, 1, 1), full),
+         (2, "https://s.example/a/", "https://s.example/a/", dt.datetime(2026, 1, 2), empty),
+         (3, "https://s.example/b/", "https://s.example/b/", dt.datetime(2026, 1, 2), empty),
+         (4, "https://s.example/b/?page=2", "https://s.example/b/", dt.datetime(2026, 1, 3), full),
+         (5, "https://s.example/c/", "https://s.example/c/", dt.datetime(2026, 1, 3), empty)],
+        "page_id long, url string, review_link string, fetched_at timestamp, html string")
+    rows = x.review_response_gaps(schools, pages).collect()
+    assert [(r.review_link, r.school_rows, r.stored_pages) for r in rows] == [("https://s.example/a/", 1, 1)]
