@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from schoolscope.functions import html
 from schoolscope.operators.enrich import run_rows
-from schoolscope.session import ship_package, shuffle_partitions, spread_by
+from schoolscope.session import ship_package, shuffle_partitions, spread, spread_by
 from schoolscope.sources.tables import append_table, read_table
 
 CARD_FIELDS = ["school_name", "address", "gs_rating", "academic_progress", "test_scores",
@@ -218,8 +218,8 @@ def review_response_gaps(raw_schools: DataFrame, review_pages: DataFrame) -> Dat
     links = (valid_review_links(run_rows(raw_schools, None)).groupBy("review_link")
              .agg(F.count(F.lit(1)).alias("school_rows")))
     schema = "review_link string, url string, page_id long, fetched_at timestamp, texts long"
-    fetches = (review_pages.join(links.select("review_link"), "review_link", "left_semi")
-               .select("review_link", "url", "page_id", "fetched_at", "html")
+    stored = review_pages.join(links.select("review_link"), "review_link", "left_semi")
+    fetches = (spread(stored.select("review_link", "url", "page_id", "fetched_at", "html"))
                .mapInArrow(_text_count_batches, schema))
     latest = (fetches.groupBy("url")
               .agg(F.max(F.struct("fetched_at", "page_id", "texts", "review_link")).alias("l"))
