@@ -12,13 +12,13 @@ import datetime as dt
 import uuid
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from schoolscope.functions import html
 from schoolscope.operators.enrich import run_rows
-from schoolscope.session import ship_package, shuffle_partitions, spread, spread_by
+from schoolscope.session import ship_package, shuffle_partitions, spread
 from schoolscope.sources.tables import append_table, read_table
 
 CARD_FIELDS = ["school_name", "address", "gs_rating", "academic_progress", "test_scores",
@@ -32,29 +32,41 @@ REVIEW_SCHEMA = "url string, review_link string, position int, review_text strin
 NEXT_SCHEMA = "page_id long, next_url string"
 
 
-def latest_fetches(pages: DataFrame) -> DataFrame:
-    """Each page address once: its latest fetch (ties: larger page id)."""
-    w = Window.partitionBy("url").orderBy(F.col("fetched_at").desc(), F.col("page_id").desc())
-    return spread_by(pages, "url").withColumn("__n", F.row_number().over(w)).where("__n = 1").drop("__n")
+def from_latest_fetch(parsed: DataFrame, pages: DataFrame) -> DataFrame:
+    """Keep the rows parsed from each address's latest fetch (ties: larger page id).
+
+    Pages are parsed where they are read and only the parsed rows are kept
+    or dropped here, so the page markup never crosses a shuffle: the latest
+    fetch is chosen over (address, time, id) alone.
+    """
+    latest = (pages.groupBy("url").agg(F.max(F.struct("fetched_at", "page_id")).alias("l"))
+              .select(F.col("l.page_id").alias("page_id")))
+    return parsed.join(latest, "page_id", "left_semi").drop("page_id")
+
+
+_CARD_ROW = pa.schema([pa.field(f, pa.list_(pa.string()) if f == "school_types" else pa.string())
+                       for f in CARD_SCHEMA.fieldNames()] + [pa.field("page_id", pa.int64())])
 
 
 def _cards_batches(batches):
     for batch in batches:
-        cols = {name: [] for name in CARD_SCHEMA.fieldNames()}
-        for url, city, page in zip(*(batch.column(c).to_pylist() for c in ("url", "city", "html"))):
+        cols = {name: [] for name in _CARD_ROW.names}
+        for pid, url, city, page in zip(*(batch.column(c).to_pylist()
+                                          for c in ("page_id", "url", "city", "html"))):
             for card in html.listing_cards(page, url):
                 for f in CARD_FIELDS + ["error"]:
                     cols[f].append(card[f])
                 cols["city"].append(city)
-        yield pa.RecordBatch.from_pydict(cols, schema=pa.schema(
-            [pa.field(f, pa.list_(pa.string()) if f == "school_types" else pa.string())
-             for f in CARD_SCHEMA.fieldNames()]))
+                cols["page_id"].append(pid)
+        yield pa.RecordBatch.from_pydict(cols, schema=_CARD_ROW)
 
 
 def extract_school_cards(pages: DataFrame) -> DataFrame:
     """One row per school card of the latest fetch of each listing page."""
     ship_package(pages.sparkSession)
-    return latest_fetches(pages).select("url", "city", "html").mapInArrow(_cards_batches, CARD_SCHEMA)
+    schema = T.StructType(CARD_SCHEMA.fields + [T.StructField("page_id", T.LongType())])
+    parsed = spread(pages.select("page_id", "url", "city", "html")).mapInArrow(_cards_batches, schema)
+    return from_latest_fetch(parsed, pages)
 
 
 def stamp_run(df: DataFrame, batch_id: str, extracted_at: dt.datetime) -> DataFrame:
@@ -120,23 +132,26 @@ def pending_listing_pages(pages: DataFrame) -> DataFrame:
 
 def _review_batches(batches):
     for batch in batches:
-        out = {"url": [], "review_link": [], "position": [], "review_text": []}
-        for url, link, page in zip(*(batch.column(c).to_pylist() for c in ("url", "review_link", "html"))):
+        out = {"url": [], "review_link": [], "position": [], "review_text": [], "page_id": []}
+        for pid, url, link, page in zip(*(batch.column(c).to_pylist()
+                                          for c in ("page_id", "url", "review_link", "html"))):
             for i, text in enumerate(html.review_texts(page)):
                 out["url"].append(url)
                 out["review_link"].append(link)
                 out["position"].append(i)
                 out["review_text"].append(text)
+                out["page_id"].append(pid)
         yield pa.RecordBatch.from_pydict(out, schema=pa.schema([
             ("url", pa.string()), ("review_link", pa.string()), ("position", pa.int32()),
-            ("review_text", pa.string())]))
+            ("review_text", pa.string()), ("page_id", pa.int64())]))
 
 
 def extract_reviews(pages: DataFrame) -> DataFrame:
     """One row per review text of the latest fetch of each review page."""
     ship_package(pages.sparkSession)
-    return (latest_fetches(pages).select("url", "review_link", "html")
-            .mapInArrow(_review_batches, REVIEW_SCHEMA))
+    parsed = (spread(pages.select("page_id", "url", "review_link", "html"))
+              .mapInArrow(_review_batches, REVIEW_SCHEMA + ", page_id long"))
+    return from_latest_fetch(parsed, pages)
 
 
 def _next_batches(batches):
