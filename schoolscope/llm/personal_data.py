@@ -109,6 +109,11 @@ def span_list(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
 
+def count_kind(spans: str | Column, kind: str) -> Column:
+    """How many of the spans are of one kind."""
+    return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long")
+
+
 def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Personal data in the whole text of every document.
 
@@ -127,7 +132,6 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 def personal_data_job(spark: SparkSession, tables: str) -> DataFrame:
     """Counts and positions of personal data in all documents."""
     found = find_personal_data(read_table(spark, tables, "documents", ["doc_id", "text"]))
-    counts = [F.size(F.filter("base", lambda s, k=k.name: s["kind"] == k)).cast("long").alias(f"n_{k.name}")
-              for k in BASE_KINDS]
+    counts = [count_kind("base", k.name).alias(f"n_{k.name}") for k in BASE_KINDS]
     return found.select("doc_id", *counts, F.sha2(span_list(F.col("base")), 256).alias("base_sha256"),
                         span_list(F.concat("base", "more")).alias("spans"))

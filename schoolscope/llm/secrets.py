@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from schoolscope.llm.batches import append_columns, as_text
+from schoolscope.llm.personal_data import count_kind, span_list
 from schoolscope.sources.tables import read_table
 
 #: Words that code and settings files are full of; they prime the compressor.
@@ -133,11 +134,6 @@ def mask_secrets(docs: DataFrame, text_col: str = "text", chars_col: str = "n_ch
 def secrets_job(spark: SparkSession, tables: str) -> DataFrame:
     """Counts and positions of secrets in all documents."""
     found = scan_secrets(read_table(spark, tables, "documents", ["doc_id", "text"]), keep=["doc_id"])
-
-    def listed(spans):
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
-
-    counts = [F.size(F.filter("base", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}")
-              for k in ("assign", "access", "hex")]
-    return found.select("doc_id", *counts, F.sha2(listed("base"), 256).alias("base_sha256"),
-                        listed(F.concat("base", "more")).alias("spans"))
+    counts = [count_kind("base", k).alias(f"n_{k}") for k in ("assign", "access", "hex")]
+    return found.select("doc_id", *counts, F.sha2(span_list(F.col("base")), 256).alias("base_sha256"),
+                        span_list(F.concat("base", "more")).alias("spans"))
