@@ -17,7 +17,7 @@ def main(argv=None) -> None:
     parser = argparse.ArgumentParser(prog="schoolscope")
     parser.add_argument("job", choices=sorted(JOBS))
     parser.add_argument("tables", help="folder holding <table>.parquet inputs")
-    parser.add_argument("--master", default="local[*]")
+    parser.add_argument("--master", help="default: as spark-submit sets it")
     parser.add_argument("--output", help="write the result here as Parquet")
     parser.add_argument("--show", type=int, default=20)
     args = parser.parse_args(argv)

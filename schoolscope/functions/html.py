@@ -33,10 +33,12 @@ class Element:
 
     def elements(self):
         """Descendant elements in document order."""
-        for child in self.children:
+        waiting = self.children[::-1]
+        while waiting:
+            child = waiting.pop()
             if isinstance(child, Element):
                 yield child
-                yield from child.elements()
+                waiting += child.children[::-1]
 
     def find_all(self, tag: str | None = None, cls: str | None = None) -> list["Element"]:
         return [e for e in self.elements() if e.has(tag, cls)]
@@ -62,13 +64,13 @@ class Element:
         return hits[0] if hits else None
 
     def raw_text(self) -> str:
-        parts = []
-        for child in self.children:
-            if isinstance(child, Element):
-                if child.tag not in RAW_TEXT:
-                    parts.append(child.raw_text())
-            else:
+        parts, waiting = [], self.children[::-1]
+        while waiting:
+            child = waiting.pop()
+            if not isinstance(child, Element):
                 parts.append(child)
+            elif child.tag not in RAW_TEXT:
+                waiting += child.children[::-1]
         return "".join(parts)
 
     def text(self) -> str:
@@ -77,13 +79,9 @@ class Element:
 
     def mentions(self, word: str) -> bool:
         """Whether the word occurs in any descendant's attributes or text."""
-        for child in self.children:
-            if isinstance(child, Element):
-                if any(word in (v or "") for v in child.attrs.values()) or child.mentions(word):
-                    return True
-            elif word in child:
-                return True
-        return False
+        inside = [self, *self.elements()]
+        return (any(word in (v or "") for e in inside[1:] for v in e.attrs.values())
+                or any(word in c for e in inside for c in e.children if isinstance(c, str)))
 
 
 class _TreeBuilder(HTMLParser):
@@ -125,7 +123,10 @@ def _text(el: Element | None) -> str | None:
 def _href(el: Element | None, base: str) -> str | None:
     if el is None or el.attrs.get("href") is None:
         return None
-    return urljoin(base, el.attrs["href"])
+    try:
+        return urljoin(base, el.attrs["href"])
+    except ValueError:
+        return None
 
 
 # The subrating labels the listing cards use, and the fields they fill.
@@ -147,6 +148,9 @@ def school_card(card: Element, page_url: str) -> dict:
     review = next((a for a in card.find_all("a") if "/reviews/" in (a.attrs.get("href") or "")), None)
     header_link = next((a for div in card.find_all("div", "header") for a in div.children
                         if isinstance(a, Element) and a.tag == "a"), None)
+    links = {"review_link": review, "school_link": header_link}
+    found = {field: _href(a, page_url) for field, a in links.items()}
+    bad = [field for field, a in links.items() if a is not None and a.attrs.get("href") and found[field] is None]
     return {
         "school_name": _text(name),
         "address": address.split("•", 1)[0].strip() if address is not None else None,
@@ -155,9 +159,8 @@ def school_card(card: Element, page_url: str) -> dict:
         "school_types": [c.text() for c in card.select((None, "filter-chips"), (None, "filter-chip"))],
         "star_rating": _text(card.select_one((None, "user-rating"), (None, "five-stars"),
                                              (None, "rating-value"))),
-        "review_link": _href(review, page_url),
-        "school_link": _href(header_link, page_url),
-        "error": None if name is not None else "missing name",
+        **found,
+        "error": "missing name" if name is None else f"malformed {bad[0]}" if bad else None,
     }
 
 
@@ -179,7 +182,7 @@ def listing_summary(html: str | None, page_url: str) -> dict:
 def review_texts(html: str | None) -> list[str]:
     """Texts of the review spans, in page order; empty texts are dropped."""
     out = []
-    for comment in parse(html).select((None, "review-list-column"), (None, "five-star-review"),
+    for comment in parse(html).select(("div", "review-list-column"), ("div", "five-star-review"),
                                       ("div", "comment")):
         for span in comment.children:
             if isinstance(span, Element) and span.tag == "span":

@@ -18,12 +18,12 @@ def school_id(name="school_name", address="address") -> Column:
 
 
 def normalized_school_id(*parts) -> Column:
-    """MD5 hex of the stripped, lower-cased parts joined with no separator.
+    """MD5 hex of the lower-cased parts without outer spaces, joined with no separator.
 
     Defaults to name, address, city and coordinates; NULL if any part is NULL.
     """
     cols = parts or ("school_name", "address", "city", "coordinates")
-    return F.md5(F.concat(*[F.lower(strip_space(_col(c))) for c in cols]))
+    return F.md5(F.concat(*[F.lower(F.trim(_col(c))) for c in cols]))
 
 
 NULL_MARK = "\u0000"

@@ -189,15 +189,9 @@ def composite_percentile_by_city(schools: DataFrame) -> DataFrame:
 
 # Jobs over a folder of tables --------------------------------------------------
 
-_DASHBOARDS: dict = {}
-
-
 def dashboard_for(spark: SparkSession, tables: str) -> Dashboard:
-    """One cached dashboard per running application, session and table folder."""
-    key = (spark.sparkContext.applicationId, id(spark), tables)
-    if key not in _DASHBOARDS:
-        _DASHBOARDS[key] = Dashboard(read_table(spark, tables, "staged_schools"))
-    return _DASHBOARDS[key]
+    """The dashboard over the table as it is now; each figure reads only its own columns."""
+    return Dashboard(read_table(spark, tables, "staged_schools"), cache=False)
 
 
 def filtered_schools_job(spark: SparkSession, tables: str, filters: Filters = Filters()) -> DataFrame:
@@ -205,7 +199,9 @@ def filtered_schools_job(spark: SparkSession, tables: str, filters: Filters = Fi
 
 
 def dashboard_kpis_job(spark: SparkSession, tables: str, filters: Filters = Filters()) -> DataFrame:
-    return dashboard_for(spark, tables).kpis(filters)
+    """The headline figures over cached rows; files that changed since are read again."""
+    spark.catalog.refreshByPath(f"{tables}/staged_schools.parquet")
+    return Dashboard(read_table(spark, tables, "staged_schools")).kpis(filters)
 
 
 def dashboard_map_points_job(spark: SparkSession, tables: str, filters: Filters = Filters()) -> DataFrame:

@@ -1,10 +1,8 @@
 """School entities: raw name and address variants that share a school page.
 
 Keys and links form a bipartite graph (a key is linked to every school link
-its rows carry).  Connected components are found by propagating the
-smallest key along key-link edges until no label changes, so a link shared
-by a million keys adds a million edges, never a million squared pairs.
-Lineage is cut with reliable checkpoints between rounds.
+its rows carry), so a link shared by a million keys adds a million edges,
+never a million squared pairs.  Its connected components are the schools.
 """
 
 from __future__ import annotations
@@ -13,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from schoolscope.functions import strip_space
-from schoolscope.session import checkpoint_root
+from schoolscope.operators.components import connected_components
 from schoolscope.sources.tables import read_table
 
 
@@ -23,30 +21,18 @@ def school_key() -> Column:
                     F.coalesce(F.lower(strip_space("address")), F.lit("")))
 
 
-def connected_labels(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100,
-                     checkpoint_every: int = 1) -> DataFrame:
+def connected_labels(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Smallest node of each node's component in a node-link graph.
 
-    ``nodes`` has ``node``; ``edges`` has ``node`` and ``link``.  Each round
-    sends the node labels to the links (min per link) and back (min per node).
+    ``nodes`` has ``node``; ``edges`` has ``node`` and ``link``.  Links get a
+    prefix that sorts after that of nodes, so a component's smallest member is
+    a node.
     """
-    checkpoint_root(nodes.sparkSession)
-    labels = nodes.select("node", F.col("node").alias("label"))
-    for i in range(max_rounds):
-        link_labels = (edges.join(labels, "node").groupBy("link")
-                       .agg(F.min("label").alias("link_label")))
-        offered = (edges.join(link_labels, "link").groupBy("node")
-                   .agg(F.min("link_label").alias("offer")))
-        updated = (labels.join(offered, "node", "left")
-                   .select("node", F.least("label", F.coalesce("offer", "label")).alias("label"),
-                           (F.coalesce(F.col("offer") < F.col("label"), F.lit(False))).alias("moved")))
-        if (i + 1) % checkpoint_every == 0:
-            updated = updated.checkpoint()
-        moved = updated.where("moved").limit(1).count()
-        labels = updated.drop("moved")
-        if moved == 0:
-            return labels
-    raise RuntimeError(f"labels still changing after {max_rounds} rounds")
+    roots = connected_components(edges.select(F.concat(F.lit("0"), "node").alias("a"),
+                                              F.concat(F.lit("1"), "link").alias("b")))
+    found = (roots.where(F.startswith("node", F.lit("0")))
+             .select(F.substr("node", F.lit(2)).alias("node"), F.substr("root", F.lit(2)).alias("label")))
+    return nodes.join(found, "node", "left").select("node", F.coalesce("label", "node").alias("label"))
 
 
 def school_entities(raw: DataFrame) -> DataFrame:

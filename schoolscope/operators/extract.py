@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from schoolscope.functions import html
 from schoolscope.operators.enrich import run_rows
-from schoolscope.session import ship_package, shuffle_partitions, spread
+from schoolscope.session import ship_package, shuffle_partitions, spread, utc_timestamp, utc_timestamp
 from schoolscope.sources.tables import append_table, read_table
 
 CARD_FIELDS = ["school_name", "address", "gs_rating", "academic_progress", "test_scores",
@@ -72,12 +72,12 @@ def extract_school_cards(pages: DataFrame) -> DataFrame:
 def stamp_run(df: DataFrame, batch_id: str, extracted_at: dt.datetime) -> DataFrame:
     """The same run id and UTC time on every row of a run."""
     return df.withColumns({"batch_id": F.lit(batch_id),
-                           "extracted_at": F.lit(extracted_at).cast("timestamp")})
+                           "extracted_at": utc_timestamp(extracted_at)})
 
 
 def _run_stamp(batch_id, extracted_at):
     return (batch_id or str(uuid.uuid4()),
-            extracted_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
+            extracted_at or dt.datetime.now(dt.timezone.utc))
 
 
 def collect_school_listings(pages: DataFrame, batch_id: str | None = None,

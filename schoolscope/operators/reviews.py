@@ -6,7 +6,7 @@ school holding a tenth of all reviews reaches each join as one row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from schoolscope.functions import letter_tokens, school_id
@@ -17,6 +17,12 @@ from schoolscope.session import spread
 from schoolscope.sources.tables import read_table
 
 
+def _first_named() -> list[Column]:
+    """Name and address of one row of the group: the smallest pair."""
+    first = F.min(F.struct("school_name", "address"))
+    return [first[c].alias(c) for c in ("school_name", "address")]
+
+
 def _keyed(df: DataFrame) -> DataFrame:
     return df.withColumn("school_id", school_id())
 
@@ -25,7 +31,7 @@ def school_review_counts(reviews: DataFrame) -> DataFrame:
     """Per school: rows, distinct texts, counts per sentiment label and mean polarity."""
     s = F.col("sentiment")
     return (_keyed(reviews).where(F.col("school_id").isNotNull()).groupBy("school_id").agg(
-        F.min("school_name").alias("school_name"), F.min("address").alias("address"),
+        *_first_named(),
         F.count(F.lit(1)).alias("reviews"),
         F.count_distinct("review").alias("distinct_reviews"),
         F.count_if(s == "Positive").alias("positive"),
@@ -38,7 +44,7 @@ def school_review_counts(reviews: DataFrame) -> DataFrame:
 def school_sentiment_ranking(reviews: DataFrame, min_reviews: int = 5) -> DataFrame:
     """Schools with at least ``min_reviews`` scored reviews, ranked by mean polarity."""
     per_school = (_keyed(reviews).where(F.col("school_id").isNotNull()).groupBy("school_id").agg(
-        F.min("school_name").alias("school_name"), F.min("address").alias("address"),
+        *_first_named(),
         F.count("polarity").alias("reviews"), F.avg("polarity").alias("mean_polarity"))
         .where(F.col("reviews") >= min_reviews))
     return global_rank(per_school, "mean_polarity", "rank").select(
@@ -91,7 +97,7 @@ def school_scorecard(schools: DataFrame, reviews: DataFrame) -> DataFrame:
     without reviews get 0 reviews and NULL polarity and shares.
     """
     listed = (_keyed(schools).where(F.col("school_id").isNotNull()).groupBy("school_id").agg(
-        F.min("school_name").alias("school_name"), F.min("address").alias("address"),
+        *_first_named(),
         F.count(F.lit(1)).alias("listing_rows"), F.count_distinct("city").alias("cities"),
         F.max("gso_rating").alias("gso_rating"), F.max("composite_score").alias("composite_score")))
     totals = _review_totals(reviews)
@@ -196,7 +202,7 @@ def repeated_school_listings(schools: DataFrame) -> DataFrame:
     det = ["school_name", "address", "school_link", "school_types", "is_prek",
            "is_elementary", "is_middle", "is_high"]
     out = (_keyed(schools).where(F.col("school_id").isNotNull()).groupBy("school_id").agg(
-        F.min("school_name").alias("school_name"), F.min("address").alias("address"),
+        *_first_named(),
         F.count(F.lit(1)).alias("listing_rows"),
         F.count_distinct(F.struct(*STAGED_SCHOOL_COLUMNS)).alias("distinct_rows"),
         F.count_distinct("city").alias("cities"),

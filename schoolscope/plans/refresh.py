@@ -32,7 +32,7 @@ def refresh_all(spark: SparkSession, tables: str, stage_root: str | None = None,
                 namespace_suffix: str = "") -> DataFrame:
     """Refresh everything from the stored pages and return the published mart."""
     batch_id = batch_id or str(uuid.uuid4())
-    extracted_at = extracted_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    extracted_at = extracted_at or dt.datetime.now(dt.timezone.utc)
     stage_root = stage_root or work_path(spark, "stage", f"refresh-{batch_id[:8]}")
     sfx = namespace_suffix
 

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
 # Settings every job relies on: UTC times, adaptive execution with skew
 # splitting, and Arrow for the few Python steps.
@@ -19,12 +21,19 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", app_name: str = "schoolscope",
-                  shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
-    """Create (or reuse) a session with the recommended settings."""
-    builder = SparkSession.builder.master(master).appName(app_name)
+def build_session(master: str | None = None, app_name: str = "schoolscope",
+                  shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
+    """Create (or reuse) a session with the recommended settings.
+
+    The master and the number of shuffle partitions stay as the cluster or
+    ``spark-submit`` sets them unless they are given here.
+    """
+    builder = SparkSession.builder.appName(app_name)
+    if master:
+        builder = builder.master(master)
     conf = dict(RECOMMENDED_CONF)
-    conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if shuffle_partitions:
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
@@ -33,6 +42,11 @@ def build_session(master: str = "local[*]", app_name: str = "schoolscope",
     return spark
 
 
+def utc_timestamp(moment: dt.datetime) -> Column:
+    """The moment as a literal; one without a time zone is in UTC, whatever zone the machine uses."""
+    return F.lit(moment if moment.tzinfo else moment.replace(tzinfo=dt.timezone.utc)).cast("timestamp")
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints, stream state and work tables.
 
