@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from schoolscope.functions import html
 from schoolscope.operators.enrich import run_rows
-from schoolscope.session import ship_package, shuffle_partitions, spread, utc_timestamp, utc_timestamp
+from schoolscope.session import computed_once, ship_package, shuffle_partitions, spread, utc_timestamp, utc_timestamp
 from schoolscope.sources.tables import append_table, read_table
 
 CARD_FIELDS = ["school_name", "address", "gs_rating", "academic_progress", "test_scores",
@@ -251,7 +251,7 @@ def collect_school_listings_job(spark: SparkSession, tables: str, batch_id: str
                                 extracted_at: dt.datetime | None = None,
                                 table: str = "raw.raw_schools") -> DataFrame:
     """Extract the cards of every stored listing page and append them to the raw table."""
-    rows = collect_school_listings(read_table(spark, tables, "listing_pages"), batch_id, extracted_at)
+    rows = computed_once(collect_school_listings(read_table(spark, tables, "listing_pages"), batch_id, extracted_at))
     append_table(rows, table, partition_by=["batch_id"])
     return rows
 
@@ -260,8 +260,9 @@ def collect_school_reviews_job(spark: SparkSession, tables: str, run: str | None
                                batch_id: str | None = None, extracted_at: dt.datetime | None = None,
                                table: str = "raw.raw_reviews") -> DataFrame:
     """Expand one run's school rows into reviews and append them to the raw table."""
-    rows = collect_school_reviews(read_table(spark, tables, "raw_schools"),
-                                  read_table(spark, tables, "review_pages"), run, batch_id, extracted_at)
+    rows = computed_once(collect_school_reviews(
+        read_table(spark, tables, "raw_schools"), read_table(spark, tables, "review_pages"),
+        run, batch_id, extracted_at))
     append_table(rows, table, partition_by=["batch_id"])
     return rows
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from schoolscope.functions import score_category, sentiment_label, strip_space
 from schoolscope.functions.labels import GRADE_LABELS
 from schoolscope.operators.enrich import address_key, resolved_gazetteer, run_rows
+from schoolscope.session import computed_once
 from schoolscope.sources.tables import overwrite_table, read_table
 
 
@@ -96,7 +97,7 @@ def geocode_coverage(raw: DataFrame, gazetteer: DataFrame) -> DataFrame:
 def staged_school_checks_job(spark: SparkSession, tables: str,
                              clean_table: str = "staging.clean_schools",
                              quarantine_table: str = "staging.quarantined_schools") -> DataFrame:
-    checked = school_checks(read_table(spark, tables, "staged_schools"))
+    checked = computed_once(school_checks(read_table(spark, tables, "staged_schools")))
     split_checked(checked, clean_table, quarantine_table)
     return checked
 
@@ -104,7 +105,7 @@ def staged_school_checks_job(spark: SparkSession, tables: str,
 def staged_review_checks_job(spark: SparkSession, tables: str,
                              clean_table: str = "staging.clean_reviews",
                              quarantine_table: str = "staging.quarantined_reviews") -> DataFrame:
-    checked = review_checks(read_table(spark, tables, "staged_reviews"))
+    checked = computed_once(review_checks(read_table(spark, tables, "staged_reviews")))
     split_checked(checked, clean_table, quarantine_table)
     return checked
 

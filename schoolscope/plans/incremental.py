@@ -15,7 +15,7 @@ from schoolscope.functions import review_key, school_id
 from schoolscope.operators.models import FACT_ORDER, reviews_fact
 from schoolscope.operators.ranking import dense_number
 from schoolscope.sources.stage_files import loaded_body_rows
-from schoolscope.sources.tables import append_table, overwrite_table, read_table
+from schoolscope.sources.tables import adopt_table, append_table, overwrite_table, read_table
 
 KEYED_FACT_COLUMNS = ["review_id", "review_key", *FACT_ORDER]
 
@@ -47,10 +47,20 @@ def append_increment(spark: SparkSession, increment: DataFrame, fact_table: str)
     return spark.table(fact_table).where(F.col("review_id") > top)
 
 
+def rebuild_keyed_fact(spark: SparkSession, tables: str,
+                       fact_table: str = "fact.reviews_fact_keyed") -> None:
+    """Replace the stored fact by the staged reviews."""
+    overwrite_table(keyed_fact(read_table(spark, tables, "staged_reviews")), fact_table)
+
+
 def incremental_reviews_fact_job(spark: SparkSession, tables: str,
                                  fact_table: str = "fact.reviews_fact_keyed") -> DataFrame:
-    """Rebuild the keyed fact from the staged reviews, then append the loaded
-    review files of the stage that it does not hold yet."""
-    overwrite_table(keyed_fact(read_table(spark, tables, "staged_reviews")), fact_table)
+    """Append the loaded review files of the stage to the stored fact and return the new rows.
+
+    Only a fact that does not exist yet is first filled from the staged reviews.
+    """
+    adopt_table(spark, fact_table)
+    if not spark.catalog.tableExists(fact_table):
+        rebuild_keyed_fact(spark, tables, fact_table)
     increment = loaded_body_rows(read_table(spark, tables, "stage_files"), "reviews")
     return append_increment(spark, increment, fact_table)

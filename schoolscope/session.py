@@ -6,7 +6,7 @@ import datetime as dt
 import os
 import tempfile
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Settings every job relies on: UTC times, adaptive execution with skew
@@ -67,6 +67,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def computed_once(df: DataFrame) -> DataFrame:
+    """The rows stored as a checkpoint, for jobs that write them and also return them."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
+
+
 def work_path(spark: SparkSession, *parts: str) -> str:
     """A path below the checkpoint root."""
     return os.path.join(checkpoint_root(spark), *parts)

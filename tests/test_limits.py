@@ -5,7 +5,9 @@ import datetime as dt
 from schoolscope.functions.html import listing_cards, review_texts
 from schoolscope.operators import dashboard
 from schoolscope.operators.entities import connected_labels
+from schoolscope.operators.enrich import plain_decimal
 from schoolscope.operators.extract import stamp_run
+from schoolscope.plans.incremental import incremental_reviews_fact_job
 from schoolscope.sources import stage_files
 
 
@@ -51,3 +53,18 @@ def test_dashboard_sees_new_files(spark, tmp_path):
     first = dashboard.dashboard_kpis_job(spark, str(tmp_path)).first().rated_count
     source.write.mode("append").parquet(f"{tmp_path}/staged_schools.parquet")
     assert dashboard.dashboard_kpis_job(spark, str(tmp_path)).first().rated_count == 2 * first
+
+
+def test_decimals_read_back_as_the_same_double(spark):
+    values = [0.0016666666666666668, 6.7e-5, -1.5e-300, 1e19, 1.2345678901234567e8, -3e22, 12345678.9, 0.0, 0.25, 1e7]
+    rows = spark.createDataFrame([(v,) for v in values], "v double").select("v", plain_decimal("v").alias("t")).collect()
+    assert all(float(r.t) == r.v and "E" not in r.t and "." in r.t for r in rows)
+
+
+def test_same_increment_again_appends_nothing(spark):
+    from tests.conftest import tables_dir
+    table = "fact.reviews_fact_again"
+    assert incremental_reviews_fact_job(spark, tables_dir("sf0.001"), table).count() > 0
+    stored = spark.table(table).count()
+    assert incremental_reviews_fact_job(spark, tables_dir("sf0.001"), table).count() == 0
+    assert spark.table(table).count() == stored
