@@ -11,9 +11,12 @@ from schoolscope.operators import (
     extract,
     history,
     models,
+    positions,
     quality,
+    reconcile,
     reviews,
     similarity,
+    topics,
 )
 from schoolscope.plans import incremental, mart, refresh
 from schoolscope.sources import city_list, stage_files
@@ -86,4 +89,8 @@ JOBS = {
     "near_duplicate_reviews": similarity.near_duplicate_reviews_job,
     "sentiment_classifier": classifier.sentiment_classifier_job,
     "refresh_all": refresh.refresh_all_job,
+    "fill_missing_positions": positions.fill_missing_positions_job,
+    "map_tiles": positions.map_tiles_job,
+    "reconcile_school_stage": reconcile.reconcile_school_stage_job,
+    "topic_sentiment": topics.topic_sentiment_job,
 }

@@ -47,20 +47,22 @@ def global_rank(df: DataFrame, value: str, rank_col: str = "rank", descending: b
                 partitions: int | None = None) -> DataFrame:
     """SQL ``rank()`` over the whole table: 1 + rows with a strictly better value.
 
-    Equal values land in the same range partition, so ranking inside each
-    partition and adding the rows of earlier partitions gives the global rank.
-    ``value`` must not be NULL.
+    Only the distinct values and their row counts are ordered, so a value that
+    many rows share costs one task a single row.  ``value`` must not be NULL.
     """
     n = partitions or shuffle_partitions(df.sparkSession)
     checkpoint_root(df.sparkSession)
-    key = F.col(value).desc() if descending else F.col(value).asc()
-    ranged = df.repartitionByRange(n, key).withColumn(_PID, F.spark_partition_id()).checkpoint()
-    offsets = _partition_offsets(ranged)
-    local = F.rank().over(Window.partitionBy(_PID).orderBy(key))
-    return (ranged.withColumn(rank_col, local)
-            .join(F.broadcast(offsets), _PID)
-            .withColumn(rank_col, (F.col(_OFF) + F.col(rank_col)).cast("int"))
-            .drop(_PID, _OFF))
+    key = F.col("__v").desc() if descending else F.col("__v").asc()
+    values = (df.groupBy(F.col(value).alias("__v")).agg(F.count(F.lit(1)).alias(_N))
+              .repartitionByRange(n, key).withColumn(_PID, F.spark_partition_id()).checkpoint())
+    before = Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (values.groupBy(_PID).agg(F.sum(_N).alias("__rows"))
+               .select(_PID, F.coalesce(F.sum("__rows").over(before), F.lit(0)).alias(_OFF)))
+    better = Window.partitionBy(_PID).orderBy(key).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = (values.withColumn("__better", F.coalesce(F.sum(_N).over(better), F.lit(0)))
+             .join(F.broadcast(offsets), _PID)
+             .select("__v", (F.col(_OFF) + F.col("__better") + 1).cast("int").alias(rank_col)))
+    return df.join(ranks, F.col(value) == F.col("__v")).drop("__v")
 
 
 def rank_within(df: DataFrame, groups: list[str], value: str, rank_col: str = "rank",
