@@ -72,18 +72,30 @@ def count_words(docs: DataFrame, text_col: str = "text") -> DataFrame:
             .groupBy("word").agg(F.sum("count").alias("count")))
 
 
+class Symbols(dict):
+    """The symbol of each word: frequent words have their own, all others that of their ending."""
+
+    def __init__(self, own: dict[bytes, int]) -> None:
+        super().__init__(own)
+        self.first = len(own)
+
+    def __missing__(self, word: bytes) -> int:
+        return self.first + crc32(word[-3:]) % ENDINGS
+
+    def __reduce__(self) -> tuple:
+        return Symbols, (dict(self),)
+
+
 class Vocabulary(NamedTuple):
-    """Symbols that states put out: frequent words, then endings of all others."""
+    """Symbols that states put out, and what their counts are taken from."""
 
-    own: dict[bytes, int]
+    own: Symbols
     own_counts: np.ndarray
     train_tokens: int
     different: int
 
     def symbols(self, words: list[bytes]) -> np.ndarray:
-        first, get = len(self.own), self.own.get
-        return np.fromiter([s if (s := get(w)) is not None else first + crc32(w[-3:]) % ENDINGS for w in words],
-                           np.int32, len(words))
+        return np.fromiter(map(self.own.__getitem__, words), np.int32, len(words))
 
 
 class Model(NamedTuple):
@@ -244,7 +256,7 @@ def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     tokens, different = counted.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("word")).first()
     frequent = (counted.orderBy((F.col("word") == F.lit(END)).desc(), F.col("count").desc(), "word")
                 .limit(OWN_WORDS).toArrow())
-    own = {w: i for i, w in enumerate(frequent.column("word").to_pylist())}
+    own = Symbols({w: i for i, w in enumerate(frequent.column("word").to_pylist())})
     vocabulary = Vocabulary(own, frequent.column("count").to_numpy(), tokens, different)
     sent = spark.sparkContext.broadcast(vocabulary)
 
