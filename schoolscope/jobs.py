@@ -19,7 +19,7 @@ from schoolscope.operators import (
     topics,
 )
 from schoolscope.plans import incremental, mart, refresh
-from schoolscope.sources import city_list, stage_files
+from schoolscope.sources import city_list, dashboard_csv, stage_files
 
 JOBS = {
     "build_school_mart": mart.build_school_mart_job,
@@ -90,6 +90,7 @@ JOBS = {
     "sentiment_classifier": classifier.sentiment_classifier_job,
     "refresh_all": refresh.refresh_all_job,
     "fill_missing_positions": positions.fill_missing_positions_job,
+    "load_dashboard_file": dashboard_csv.load_dashboard_file_job,
     "map_tiles": positions.map_tiles_job,
     "reconcile_school_stage": reconcile.reconcile_school_stage_job,
     "topic_sentiment": topics.topic_sentiment_job,
