@@ -4,13 +4,38 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
 from schoolscope.session import ship_package
 
+#: Bytes of text that a step handles at a time; a longer text is handled alone.
+SLICE_BYTES = 2**22
+
+
+def slices(batch: pa.RecordBatch, column: int = 0) -> Iterator[pa.RecordBatch]:
+    """Parts of a batch that hold at most ``SLICE_BYTES`` of text, so memory does not grow with its rows.
+
+    The text is the column itself or the first field of a structure; batches
+    without text stay whole.
+    """
+    texts = batch.column(column)
+    if pa.types.is_struct(texts.type):
+        texts = texts.field(0)
+    if not (pa.types.is_string(texts.type) or pa.types.is_large_string(texts.type)):
+        yield batch
+        return
+    ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    first, done = 0, 0
+    while first < batch.num_rows:
+        last = max(first + 1, int(np.searchsorted(ends, done + SLICE_BYTES, side="right")))
+        yield batch.slice(first, last - first)
+        first, done = last, int(ends[last - 1])
+
 
 def append_columns(df: DataFrame, source: str, fields: T.StructType,
                    compute: Callable[[pa.Array], Iterable[pa.Array | list]],
@@ -25,11 +50,12 @@ def append_columns(df: DataFrame, source: str, fields: T.StructType,
     narrow = df.select(*[df[c] for c in dict.fromkeys([*keep, source])])
     schema = T.StructType([*[narrow.schema[c] for c in keep], *fields.fields])
     kinds = [to_arrow_type(f.dataType) for f in fields.fields]
-    names = schema.fieldNames()
+    names, narrow_names = schema.fieldNames(), narrow.columns
 
     def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            made = compute(batch.column(batch.schema.get_field_index(source)))
+        place = narrow_names.index(source)
+        for batch in (part for whole in batches for part in slices(whole, place)):
+            made = compute(batch.column(place))
             new = [x if isinstance(x, pa.Array) else pa.array(x, kind)
                    for x, kind in zip(made, kinds, strict=True)]
             old = [batch.column(i) for i in range(len(keep))]

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from schoolscope.llm.batches import append_columns, as_bytes
+from schoolscope.llm.batches import append_columns, as_bytes, slices
 from schoolscope.session import ship_package, work_path
 from schoolscope.sources.tables import read_table
 
@@ -147,14 +147,16 @@ def run_model(model: Model, texts: list[np.ndarray], learn: bool) -> Counts:
         symbols = np.empty(len(place), np.int32)
         symbols[place] = np.concatenate(own)
         seen = model.outputs[symbols]
-        ahead, scale = np.empty_like(seen), np.empty(len(seen))
+        ahead, scale = np.empty_like(seen) if learn else None, np.empty(len(seen))
         now = np.broadcast_to(model.start, (len(own), states))
         at = 0
         for t, n in enumerate(going.tolist()):
             now = (now[:n] @ model.moves if t else now) * seen[at:at + n]
             total = now.sum(1)
             now = now / total[:, None]
-            ahead[at:at + n], scale[at:at + n] = now, total
+            scale[at:at + n] = total
+            if learn:
+                ahead[at:at + n] = now
             at += n
         owner = np.empty(len(place), np.int64)
         owner[place] = np.repeat(np.arange(len(own)), sizes)
@@ -204,7 +206,7 @@ def improve(docs: DataFrame, text_col: str, vocabulary, model: Model, overall: n
 
     def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = None
-        for batch in batches:
+        for batch in (part for whole in batches for part in slices(whole)):
             texts = [vocabulary.value.symbols(words_of(t)) for t in as_bytes(batch.column(0))]
             found = run_model(sent.value, texts, True)
             if sums is None:
