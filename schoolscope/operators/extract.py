@@ -15,10 +15,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_type
 
 from schoolscope.functions import html
 from schoolscope.operators.enrich import run_rows
-from schoolscope.session import computed_once, ship_package, shuffle_partitions, spread, utc_timestamp, utc_timestamp
+from schoolscope.session import computed_once, ship_package, spread, utc_timestamp
 from schoolscope.sources.tables import append_table, read_table
 
 CARD_FIELDS = ["school_name", "address", "gs_rating", "academic_progress", "test_scores",
@@ -27,9 +28,10 @@ CARD_SCHEMA = T.StructType(
     [T.StructField(f, T.ArrayType(T.StringType()) if f == "school_types" else T.StringType())
      for f in CARD_FIELDS] + [T.StructField("city", T.StringType()),
                               T.StructField("error", T.StringType())])
-SUMMARY_SCHEMA = "page_id long, cards long, unnamed_cards long, has_next boolean, next_url string"
+LISTING_COLUMNS = ["page_id", "url", "city", "grade_key", "page_no"]
+SUMMARY_FIELDS = {"cards": T.LongType(), "unnamed_cards": T.LongType(), "has_next": T.BooleanType(),
+                  "next_url": T.StringType()}
 REVIEW_SCHEMA = "url string, review_link string, position int, review_text string"
-NEXT_SCHEMA = "page_id long, next_url string"
 
 
 def from_latest_fetch(parsed: DataFrame, pages: DataFrame) -> DataFrame:
@@ -89,27 +91,25 @@ def collect_school_listings(pages: DataFrame, batch_id: str | None = None,
 
 def _summary_batches(batches):
     for batch in batches:
-        out = {"page_id": [], "cards": [], "unnamed_cards": [], "has_next": [], "next_url": []}
-        for pid, url, page in zip(*(batch.column(c).to_pylist() for c in ("page_id", "url", "html"))):
-            s = html.listing_summary(page, url)
-            out["page_id"].append(pid)
-            for k in ("cards", "unnamed_cards", "has_next", "next_url"):
-                out[k].append(s[k])
-        yield pa.RecordBatch.from_pydict(out, schema=pa.schema([
-            ("page_id", pa.int64()), ("cards", pa.int64()), ("unnamed_cards", pa.int64()),
-            ("has_next", pa.bool_()), ("next_url", pa.string())]))
+        found = [html.listing_summary(page, url)
+                 for url, page in zip(batch.column("url").to_pylist(), batch.column("html").to_pylist())]
+        yield pa.RecordBatch.from_arrays(
+            [*[batch.column(c) for c in LISTING_COLUMNS],
+             *[pa.array([s[name] for s in found], to_arrow_type(kind)) for name, kind in SUMMARY_FIELDS.items()]],
+            [*LISTING_COLUMNS, *SUMMARY_FIELDS])
 
 
 def listing_summaries(pages: DataFrame) -> DataFrame:
+    """One row per stored fetch: what identifies it, its cards and its onward link."""
     ship_package(pages.sparkSession)
-    return pages.select("page_id", "url", "html").mapInArrow(_summary_batches, SUMMARY_SCHEMA)
+    schema = T.StructType([*[pages.schema[c] for c in LISTING_COLUMNS],
+                           *[T.StructField(name, kind) for name, kind in SUMMARY_FIELDS.items()]])
+    return pages.select(*LISTING_COLUMNS, "html").mapInArrow(_summary_batches, schema)
 
 
 def listing_extraction_report(pages: DataFrame) -> DataFrame:
     """Cards, unnamed cards and an onward link for every stored fetch."""
-    meta = pages.select("page_id", "url", "city", "grade_key", "page_no")
-    return meta.join(listing_summaries(pages).drop("next_url"), "page_id").select(
-        "page_id", "url", "city", "grade_key", "page_no", "cards", "unnamed_cards", "has_next")
+    return listing_summaries(pages).drop("next_url")
 
 
 def _pending(links: DataFrame, pages: DataFrame, carried: list[str]) -> DataFrame:
@@ -125,9 +125,7 @@ def _pending(links: DataFrame, pages: DataFrame, carried: list[str]) -> DataFram
 
 
 def pending_listing_pages(pages: DataFrame) -> DataFrame:
-    links = pages.select("page_id", "city", "grade_key", "page_no").join(
-        listing_summaries(pages).select("page_id", "next_url"), "page_id")
-    return _pending(links, pages, ["city", "grade_key"])
+    return _pending(listing_summaries(pages), pages, ["city", "grade_key"])
 
 
 def _review_batches(batches):
@@ -146,28 +144,32 @@ def _review_batches(batches):
             ("review_text", pa.string()), ("page_id", pa.int64())]))
 
 
-def extract_reviews(pages: DataFrame) -> DataFrame:
-    """One row per review text of the latest fetch of each review page."""
+def extract_reviews(pages: DataFrame, among: DataFrame | None = None) -> DataFrame:
+    """One row per review text of the latest fetch of each review page.
+
+    ``among`` holds the fetches to choose from (``page_id``, ``url`` and
+    ``fetched_at``; default: all pages).
+    """
     ship_package(pages.sparkSession)
     parsed = (spread(pages.select("page_id", "url", "review_link", "html"))
               .mapInArrow(_review_batches, REVIEW_SCHEMA + ", page_id long"))
-    return from_latest_fetch(parsed, pages)
+    return from_latest_fetch(parsed, pages if among is None else among)
 
 
 def _next_batches(batches):
     for batch in batches:
-        ids, nexts = [], []
-        for pid, url, page in zip(*(batch.column(c).to_pylist() for c in ("page_id", "url", "html"))):
-            ids.append(pid)
-            nexts.append(html.review_next_url(page, url))
-        yield pa.RecordBatch.from_pydict({"page_id": ids, "next_url": nexts}, schema=pa.schema(
-            [("page_id", pa.int64()), ("next_url", pa.string())]))
+        nexts = [html.review_next_url(page, url)
+                 for url, page in zip(batch.column("url").to_pylist(), batch.column("html").to_pylist())]
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("review_link"), batch.column("page_no"), pa.array(nexts, pa.string())],
+            ["review_link", "page_no", "next_url"])
 
 
 def pending_review_pages(pages: DataFrame) -> DataFrame:
     ship_package(pages.sparkSession)
-    nexts = pages.select("page_id", "url", "html").mapInArrow(_next_batches, NEXT_SCHEMA)
-    links = pages.select("page_id", "review_link", "page_no").join(nexts, "page_id")
+    schema = T.StructType([pages.schema["review_link"], pages.schema["page_no"],
+                           T.StructField("next_url", T.StringType())])
+    links = pages.select("url", "review_link", "page_no", "html").mapInArrow(_next_batches, schema)
     return _pending(links, pages, ["review_link"])
 
 
@@ -176,29 +178,20 @@ def valid_review_links(df: DataFrame) -> DataFrame:
     return df.where(F.col("review_link").startswith("http"))
 
 
-def salted_expand(big: DataFrame, small: DataFrame, key: str, salts: int) -> DataFrame:
-    """Inner join on ``key`` that survives one key holding a third of ``big``.
+def collect_school_reviews(raw_schools: DataFrame, review_pages: DataFrame, run: str | None = None,
+                           batch_id: str | None = None,
+                           extracted_at: dt.datetime | None = None) -> DataFrame:
+    """Expand each school row of a run into the reviews of its stored pages.
 
-    Each big row gets one of ``salts`` buckets from a hash of its own
-    columns, and each small row is copied into every bucket, so a hot key is
-    spread over ``salts`` tasks.  ``small`` must be the side with few rows
-    per key.
+    Pages are parsed where they are read, and only review texts meet the
+    school rows.  Adaptive execution splits the texts of a link that holds
+    most of them.
     """
-    salted_big = big.withColumn("__salt", F.pmod(F.xxhash64(*big.columns), F.lit(salts)))
-    salted_small = small.withColumn("__salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    return salted_big.join(salted_small, [key, "__salt"]).drop("__salt")
-
-
-def collect_school_reviews(raw_schools: DataFrame, review_pages: DataFrame, run: str | None = None,
-                           batch_id: str | None = None, extracted_at: dt.datetime | None = None,
-                           salts: int | None = None) -> DataFrame:
-    """Expand each school row of a run into the reviews of its stored pages."""
     batch_id, extracted_at = _run_stamp(batch_id, extracted_at)
     schools = valid_review_links(run_rows(raw_schools, run)).select("school_name", "address", "review_link")
-    texts = extract_reviews(review_pages.join(schools.select("review_link").distinct(), "review_link",
-                                              "left_semi"))
-    n = salts or shuffle_partitions(raw_schools.sparkSession)
-    joined = salted_expand(texts, schools, "review_link", n)
+    fetches = (review_pages.select("page_id", "url", "fetched_at", "review_link")
+               .join(schools.select("review_link").distinct(), "review_link", "left_semi"))
+    joined = extract_reviews(review_pages, fetches).join(schools, "review_link")
     return stamp_run(joined.select("school_name", "address", "review_text"), batch_id, extracted_at)
 
 
@@ -233,9 +226,9 @@ def review_response_gaps(raw_schools: DataFrame, review_pages: DataFrame) -> Dat
     links = (valid_review_links(run_rows(raw_schools, None)).groupBy("review_link")
              .agg(F.count(F.lit(1)).alias("school_rows")))
     schema = "review_link string, url string, page_id long, fetched_at timestamp, texts long"
-    stored = review_pages.join(links.select("review_link"), "review_link", "left_semi")
-    fetches = (spread(stored.select("review_link", "url", "page_id", "fetched_at", "html"))
-               .mapInArrow(_text_count_batches, schema))
+    fetches = (spread(review_pages.select("review_link", "url", "page_id", "fetched_at", "html"))
+               .mapInArrow(_text_count_batches, schema)
+               .join(links.select("review_link"), "review_link", "left_semi"))
     latest = (fetches.groupBy("url")
               .agg(F.max(F.struct("fetched_at", "page_id", "texts", "review_link")).alias("l"))
               .select("l.*"))

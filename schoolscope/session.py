@@ -126,6 +126,9 @@ def spread_by(df, *keys: str):
 
 def spread(df):
     """Spread rows over the task slots before CPU-heavy per-row work, when the
-    input has fewer partitions than slots (for example one large file)."""
+    input has fewer partitions than slots (for example one large file).
+
+    ``df`` must be a table scan with row-wise steps only: counting the
+    partitions of a plan with a shuffle would run the shuffle."""
     n = parallelism(df.sparkSession)
     return df if df.rdd.getNumPartitions() >= n else df.repartition(n)

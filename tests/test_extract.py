@@ -150,10 +150,34 @@ def test_review_expansion_repeats_school_rows(spark):
         [(1, "https://s.example/a/reviews/", "https://s.example/a/reviews/", 1, dt.datetime(2026, 1, 1), page),
          (2, "https://s.example/a/reviews/", "https://s.example/a/reviews/", 1, dt.datetime(2026, 1, 2), page)],
         "page_id long, url string, review_link string, page_no int, fetched_at timestamp, html string")
-    rows = x.collect_school_reviews(schools, pages, "r1", "b", dt.datetime(2026, 2, 1), salts=4).collect()
+    rows = x.collect_school_reviews(schools, pages, "r1", "b", dt.datetime(2026, 2, 1)).collect()
     assert sorted((r.school_name, r.review_text) for r in rows) == [("A", "Nice & calm")] * 2
 
 
+def test_review_expansion_shuffles_texts_not_pages(spark):
+    """A link with most of the texts meets all its school rows, and page markup crosses no keyed shuffle."""
+    hot, cold = "https://s.example/hot/", "https://s.example/cold/"
+    schools = spark.createDataFrame(
+        [(name, "1 St", hot, "r1", dt.datetime(2026, 1, 1)) for name in "ABC"]
+        + [("D", "1 St", cold, "r1", dt.datetime(2026, 1, 1))],
+        "school_name string, address string, review_link string, batch_id string, extracted_at timestamp")
+
+    def page(texts):
+        return "".join('<div class="review-list-column"><div class="five-star-review"><div class="comment">'
+                       f"<span>Text {i}</span></div></div></div>" for i in range(texts))
+
+    pages = spark.createDataFrame(
+        [(1, hot, hot, dt.datetime(2026, 1, 1), page(200)), (2, cold, cold, dt.datetime(2026, 1, 1), page(1)),
+         (3, "https://s.example/other/", "https://s.example/other/", dt.datetime(2026, 1, 1), page(5))],
+        "page_id long, url string, review_link string, fetched_at timestamp, html string")
+    found = x.collect_school_reviews(schools, pages, "r1", "b", dt.datetime(2026, 2, 1))
+    assert {r.school_name: r["count"] for r in found.groupBy("school_name").count().collect()} == {
+        "A": 200, "B": 200, "C": 200, "D": 1}
+    plan = spark._jvm.PythonSQLUtils.explainString(found._jdf.queryExecution(), "formatted")
+    moved = re.findall(r"\) Exchange\s*\nInput \[\d+\]: \[(.*)\]\nArguments: hashpartitioning", plan)
+    assert moved and not any("html" in columns for columns in moved)
+
+
 def test_odd_pages_run_through_every_extraction_job(spark):
     """Pages with missing elements, repeats and junk still give well-formed rows."""
     root = tables_dir("odd")

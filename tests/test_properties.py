@@ -5,7 +5,6 @@ import random
 from pyspark.sql import functions as F
 
 from schoolscope.operators import dashboard, models, reviews
-from schoolscope.operators.extract import salted_expand
 from schoolscope.operators.ranking import dense_number, global_rank, rank_within
 from schoolscope.sources.tables import read_table
 from tests.conftest import assert_same_rows, tables_dir
@@ -47,16 +46,6 @@ def test_ranks_equal_brute_force(spark):
         assert r.rank == 1 + sum(1 for x in rows if x[1] > r.v)
 
 
-def test_salted_join_equals_plain_join(spark):
-    big = spark.createDataFrame([(k, i) for i, (k, _, _) in enumerate(_random_rows(3, 600)) if k],
-                                "k string, i int")
-    small = spark.createDataFrame([("hot", "H1"), ("hot", "H2"), ("a", "A"), ("z", "Z")],
-                                  "k string, label string")
-    salted = salted_expand(big, small, "k", 7).select("k", "i", "label")
-    plain = big.join(small, "k").select("k", "i", "label")
-    assert_same_rows(salted, plain.toPandas())
-
-
 def test_results_do_not_depend_on_partitioning(spark):
     root = tables_dir("odd")
     schools = read_table(spark, root, "staged_schools")

@@ -57,7 +57,7 @@ def test_csv_golden_case(spark, tmp_path):
     df = spark.read.schema("a int, b string, c string").options(**s.csv_options()).csv(str(folder))
     rows = df.orderBy("a").collect()
     assert rows[0].b == 'x "q", y\nz' and rows[0].c is None
-    assert rows[1].b is None and rows[1].c == "k"
+    assert rows[1].b == "" and rows[1].c == "k"
 
 
 def test_folder_load_skips_bad_files(spark, tmp_path):
@@ -141,3 +141,18 @@ def test_stream_ignores_late_rewrites_of_loaded_names(spark, tmp_path):
         results[remember] = sorted(r.school_name for r in spark.table(f"staging.late_{remember}").collect())
     assert results[36500] == ["A", "B"]
     assert results[7] == ["A", "A2", "B"]
+
+
+def test_quoted_empty_text_is_not_null(spark, tmp_path):
+    """Both readers keep a quoted empty text apart from a missing one; numbers are NULL either way."""
+    body = "h" + ",h" * 9 + '\n"",,x,y,"",,a,b,c,d\n'
+    (tmp_path / "a.csv").write_text(body, encoding="utf-8")
+    rows, skipped = s.load_stage_folder(spark, str(tmp_path), "reviews")
+    names = s.STAGE_SCHEMAS["reviews"].fieldNames()
+    assert skipped.count() == 0
+    read = rows.first()
+    assert [read[n] for n in names[:6]] == ["", None, "x", "y", None, None]
+    files = spark.createDataFrame([(1, "reviews", "a.csv", "2026-01-01", body)],
+                                  "file_id long, stage string, file_name string, arrived_at string, body string")
+    held = s.loaded_body_rows(files, "reviews").first()
+    assert [held[n] for n in names] == [read[n] for n in names]
