@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
+import uuid
 from bisect import bisect_left, bisect_right
 from collections import Counter
-from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from schoolscope.llm.batches import append_columns, as_text
 from schoolscope.llm.tokens import encode, vocabulary_path
 from schoolscope.operators.ranking import dense_number
-from schoolscope.session import checkpoint_root
+from schoolscope.session import checkpoint_root, work_path
 from schoolscope.sources.tables import read_table
 
 SEQUENCE_TOKENS = 2048
@@ -30,7 +30,7 @@ FIT_SHARE = 0.9
 
 _PIECES = T.StructType([T.StructField("pieces", T.ArrayType(T.StructType([
     T.StructField("piece", T.IntegerType()), T.StructField("start", T.LongType()),
-    T.StructField("length", T.LongType()), T.StructField("ids_crc32", T.LongType())])))])
+    T.StructField("length", T.LongType()), T.StructField("ids", T.BinaryType())])))])
 
 
 def cut_lengths(tokens: int, limit: int) -> list[int]:
@@ -41,9 +41,10 @@ def cut_lengths(tokens: int, limit: int) -> list[int]:
 
 def tokenized_pieces(docs: DataFrame, vocabulary: str | None = None, limit: int = SEQUENCE_TOKENS,
                      id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per piece: the id, ``piece``, ``start``, ``length`` and ``ids_crc32``.
+    """One row per piece: the id, ``piece``, ``start``, ``length`` and ``ids``.
 
-    A document is its token ids and the end id; NULL counts as an empty text.
+    A document is its token ids and the end id, each an unsigned 32-bit number
+    in ``ids``; NULL counts as an empty text.
     """
     path = vocabulary_path(vocabulary)
 
@@ -54,7 +55,7 @@ def tokenized_pieces(docs: DataFrame, vocabulary: str | None = None, limit: int
             ids.append(END_ID)
             raw, at, pieces = memoryview(ids).cast("B"), 0, []
             for k, n in enumerate(cut_lengths(len(ids), limit)):
-                pieces.append({"piece": k, "start": at, "length": n, "ids_crc32": crc32(raw[4 * at:4 * (at + n)])})
+                pieces.append({"piece": k, "start": at, "length": n, "ids": bytes(raw[4 * at:4 * (at + n)])})
                 at += n
             out.append(pieces)
         return [out]
@@ -216,14 +217,24 @@ def pack_documents(docs: DataFrame, vocabulary: str | None = None, limit: int =
                    id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Pack all documents into sequences of at most ``limit`` tokens.
 
-    Returns one row per piece with its document, place in it, token checksum,
-    ``sequence_id`` and ``offset``.  Only longer documents are cut.  NULL and
-    empty texts take one token; repeated rows are packed each.
+    Returns one row per piece with its document, place in it, token ``ids``,
+    ``sequence_id`` and ``offset``; the ids of a sequence's pieces, by offset,
+    are the sequence.  Only longer documents are cut.  NULL and empty texts
+    take one token; repeated rows are packed each.
     """
-    checkpoint_root(docs.sparkSession)
-    return pack_pieces(tokenized_pieces(docs, vocabulary, limit, id_col, text_col).checkpoint(), limit)
+    spark = docs.sparkSession
+    path = work_path(spark, f"packing-{uuid.uuid4().hex}")
+    (tokenized_pieces(docs, vocabulary, limit, id_col, text_col)
+     .withColumn("row", F.monotonically_increasing_id()).write.option("compression", "zstd").parquet(path))
+    pieces = spark.read.parquet(path)
+    # The ids stay aside while places are found; their checksum keeps the order the same in every run.
+    narrow = pieces.select("length", id_col, "piece", F.crc32("ids").alias("check"), "row")
+    places = pack_pieces(narrow, limit).select("row", "sequence_id", "offset")
+    return pieces.join(places.hint("shuffle_hash"), "row").drop("row")
 
 
 def pack_documents_job(spark: SparkSession, tables: str) -> DataFrame:
     """All documents packed into sequences of 2048 tokens."""
-    return pack_documents(read_table(spark, tables, "documents", ["doc_id", "text"]))
+    packed = pack_documents(read_table(spark, tables, "documents", ["doc_id", "text"]))
+    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"),
+                         "sequence_id", "offset")

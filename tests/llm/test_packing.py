@@ -1,7 +1,6 @@
 import os
 import random
 from collections import Counter, defaultdict
-from zlib import crc32
 
 import numpy as np
 import pytest
@@ -59,7 +58,7 @@ def test_documents(documents, tokenizer):
         own = sorted(pieces[i], key=lambda r: r.piece)
         assert sum(r.length for r in own) == len(ids) * (2 if i == 4 else 1)
         for r in own:
-            assert r.ids_crc32 == crc32(ids[r.start:r.start + r.length].tobytes())
+            assert r.ids == ids[r.start:r.start + r.length].tobytes()
         assert all(r.length == 2048 for r in own[1:]) or i == 4
     for found in sequences.values():
         at = 0
