@@ -10,6 +10,7 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from schoolscope.llm import mixing, packing, quality, secrets, simhash
 from schoolscope.session import work_path
@@ -37,8 +38,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Place every document's tokens in training sequences."""
-    return packing.pack_documents(docs)
+    """Place every document's tokens in training sequences that keep to the stored order."""
+    placed = docs.select("*", F.col("_metadata.file_name").alias("file"), F.col("_metadata.row_index").alias("place"))
+    return packing.pack_documents(placed, order=("file", "place"))
 
 
 STAGES = [

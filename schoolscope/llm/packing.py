@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from schoolscope.llm.batches import append_columns, as_text
+from schoolscope.llm.running import running_total
 from schoolscope.llm.tokens import encode, vocabulary_path
 from schoolscope.operators.ranking import dense_number
 from schoolscope.session import checkpoint_root, work_path
@@ -27,6 +28,9 @@ PATTERN_PIECES = 4
 FIT_ROUNDS = 2000
 #: Share of the fitted repeat counts that is used; the pieces left over fill gaps better than none.
 FIT_SHARE = 0.9
+#: Blocks of the training order at most, and the fewest tokens in one.
+BLOCKS = 128
+LEAST_BLOCK_TOKENS = 2**21
 
 _PIECES = T.StructType([T.StructField("pieces", T.ArrayType(T.StructType([
     T.StructField("piece", T.IntegerType()), T.StructField("start", T.LongType()),
@@ -40,8 +44,8 @@ def cut_lengths(tokens: int, limit: int) -> list[int]:
 
 
 def tokenized_pieces(docs: DataFrame, vocabulary: str | None = None, limit: int = SEQUENCE_TOKENS,
-                     id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per piece: the id, ``piece``, ``start``, ``length`` and ``ids``.
+                     id_col: str = "doc_id", text_col: str = "text", keep: tuple[str, ...] = ()) -> DataFrame:
+    """One row per piece: the id, columns to ``keep``, ``piece``, ``start``, ``length`` and ``ids``.
 
     A document is its token ids and the end id, each an unsigned 32-bit number
     in ``ids``; NULL counts as an empty text.
@@ -60,8 +64,8 @@ def tokenized_pieces(docs: DataFrame, vocabulary: str | None = None, limit: int
             out.append(pieces)
         return [out]
 
-    cut = append_columns(docs, text_col, _PIECES, compute, [id_col])
-    return cut.select(id_col, F.inline("pieces"))
+    cut = append_columns(docs, text_col, _PIECES, compute, [id_col, *keep])
+    return cut.select(id_col, *keep, F.inline("pieces"))
 
 
 def _patterns(classes: int, pieces: int) -> list[tuple[int, ...]]:
@@ -183,25 +187,39 @@ def plan_sequences(counts: dict[int, int], limit: int = SEQUENCE_TOKENS) -> list
     return runs
 
 
+def training_blocks(pieces: DataFrame, order: list[str]) -> DataFrame:
+    """Append ``block``: consecutive parts of the training order with about equally many tokens."""
+    tokens = pieces.agg(F.sum("length")).first()[0] or 0
+    size = max(LEAST_BLOCK_TOKENS, -(-tokens // BLOCKS))
+    placed = running_total(pieces, [], [F.col(c) for c in order], "length", "before")
+    return placed.withColumn("block", F.floor(F.col("before") / size)).drop("before")
+
+
 def pack_pieces(pieces: DataFrame, limit: int = SEQUENCE_TOKENS) -> DataFrame:
     """Append ``sequence_id`` and ``offset`` to pieces with a ``length`` of at most ``limit``.
 
-    Only the number of pieces of each length comes to the driver.  Pieces are
-    numbered within their length and look up their run of the plan by that.
+    Each ``block`` fills sequences of its own, numbered after those of the
+    blocks before.  Only the number of pieces of each block and length comes
+    to the driver.  Pieces are numbered within these and look up their run of
+    the plan by that.
     """
-    spark = pieces.sparkSession
-    checkpoint_root(spark)
-    counts = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
-    runs = plan_sequences(counts, limit)
-    before, at = {}, 0
-    for length in sorted(counts):
-        before[length], at = at, at + counts[length]
-    # Numbers in order of length: a run covers the numbers from ``low`` on.
-    rows = sorted((before[length] + rank, first, offset) for length, rank, _, first, offset in runs)
+    checkpoint_root(pieces.sparkSession)
+    counts: dict[int, dict[int, int]] = {}
+    for r in pieces.groupBy("block", "length").count().collect():
+        counts.setdefault(r["block"], {})[r["length"]] = r["count"]
+    rows, at, sequences = [], 0, 0
+    for _, own in sorted(counts.items()):
+        before = {}
+        for length in sorted(own):
+            before[length], at = at, at + own[length]
+        runs = plan_sequences(own, limit)
+        # Numbers in order of block and length: a run covers the numbers from its first entry on.
+        rows += sorted((before[length] + rank, sequences + first, offset) for length, rank, _, first, offset in runs)
+        sequences += max(first + n for _, _, n, first, _ in runs)
     lows = np.array([r[0] for r in rows], np.int64)
     firsts = np.array([r[1] for r in rows], np.int64)
     offsets = np.array([r[2] for r in rows], np.int64)
-    order = [F.col(c) for c in ("length", *[c for c in pieces.columns if c != "length"])]
+    order = [F.col(c) for c in dict.fromkeys(["block", "length", *pieces.columns])]
     numbered = dense_number(pieces, order, "number")
     fields = T.StructType([T.StructField("sequence_id", T.LongType()), T.StructField("offset", T.LongType())])
 
@@ -214,23 +232,28 @@ def pack_pieces(pieces: DataFrame, limit: int = SEQUENCE_TOKENS) -> DataFrame:
 
 
 def pack_documents(docs: DataFrame, vocabulary: str | None = None, limit: int = SEQUENCE_TOKENS,
-                   id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+                   id_col: str = "doc_id", text_col: str = "text", order: tuple[str, ...] = ()) -> DataFrame:
     """Pack all documents into sequences of at most ``limit`` tokens.
 
     Returns one row per piece with its document, place in it, token ``ids``,
     ``sequence_id`` and ``offset``; the ids of a sequence's pieces, by offset,
     are the sequence.  Only longer documents are cut.  NULL and empty texts
     take one token; repeated rows are packed each.
+
+    ``order`` names columns that set the training order.  Documents are then
+    packed within consecutive blocks of it, and sequences follow block by
+    block; without it all documents are one block.
     """
     spark = docs.sparkSession
     path = work_path(spark, f"packing-{uuid.uuid4().hex}")
-    (tokenized_pieces(docs, vocabulary, limit, id_col, text_col)
+    (tokenized_pieces(docs, vocabulary, limit, id_col, text_col, order)
      .withColumn("row", F.monotonically_increasing_id()).write.option("compression", "zstd").parquet(path))
     pieces = spark.read.parquet(path)
     # The ids stay aside while places are found; their checksum keeps the order the same in every run.
-    narrow = pieces.select("length", id_col, "piece", F.crc32("ids").alias("check"), "row")
+    narrow = pieces.select("length", id_col, *order, "piece", F.crc32("ids").alias("check"), "row")
+    narrow = training_blocks(narrow, [*order, "piece"]) if order else narrow.withColumn("block", F.lit(0))
     places = pack_pieces(narrow, limit).select("row", "sequence_id", "offset")
-    return pieces.join(places.hint("shuffle_hash"), "row").drop("row")
+    return pieces.join(places.hint("shuffle_hash"), "row").drop("row", *order)
 
 
 def pack_documents_job(spark: SparkSession, tables: str) -> DataFrame:

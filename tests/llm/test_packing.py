@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from schoolscope.llm import packing, tokens
 
 
@@ -68,5 +69,19 @@ def test_documents(documents, tokenizer):
         assert at <= 2048
 
 
+def test_sequences_follow_the_stored_order(documents, spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(packing, "LEAST_BLOCK_TOKENS", 5000)
+    rng = random.Random(6)
+    path = str(tmp_path / "docs")
+    docs = documents([(i, "word " * rng.randint(1, 900)) for i in range(300)])
+    docs.repartitionByRange(3, "doc_id").sortWithinPartitions("doc_id").write.parquet(path)
+    rows = corpus_pipeline.pack_sequences(spark, spark.read.parquet(path), "").collect()
+    assert sorted(r.doc_id for r in rows) == list(range(300))
+    tokens_before = np.cumsum([0] + [r.length for r in sorted(rows, key=lambda r: r.doc_id)])
+    size = max(5000, -(-int(tokens_before[-1]) // packing.BLOCKS))
+    blocks = [int(tokens_before[r.doc_id]) // size for r in sorted(rows, key=lambda r: r.sequence_id)]
+    assert blocks == sorted(blocks) and blocks[-1] > 10
+
+
 def test_empty_table(documents):
     assert packing.pack_documents(documents([])).collect() == []
