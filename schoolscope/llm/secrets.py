@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
+from collections.abc import Iterator
 from functools import cache
 from typing import NamedTuple
 
@@ -28,16 +30,22 @@ https://www.example.com/path/index.html application/json content-type utf-8 vers
 CONTEXT_CHARS = 200
 #: New bytes per character from which a candidate counts as incompressible.
 LEAST_NOVELTY = 0.7
+#: Characters between a sensitive word and a string that it may announce.
+NEAR_CHARS = 40
 MASK = "[SECRET]"
 
 _ASSIGN = re.compile(r"""(?ai:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{32,}")
-#: Words that announce a secret beyond the known forms, and what may follow them.
-_SENSITIVE = re.compile(r"""(?ai:bearer|credentials?|passphrase|pwd|private[_ -]key|access[_ -]key|auth[a-z_]*)"""
-                        r"""["']?[\x20:=]{1,4}["']?([A-Za-z0-9+/_.=-]{12,})""")
+#: Words that announce a secret ("author" and "authority" do not), and strings long enough to be one.
+_SENSITIVE = re.compile(r"(?ai:passw(?:or)?d|passphrase|pwd|secret|token|credentials?|bearer"
+                        r"|(?:api|private|access)[_ -]?key|auth(?!or(?!i[sz]))[a-z_]*)")
+_STRING = re.compile(r"(?<![A-Za-z0-9+/_.-])[A-Za-z0-9+/_.-]{12,}={0,2}")
+#: What stands between a sensitive word and a value given to it, and the look of a key elsewhere.
+_GIVEN = re.compile(r"""[\s"']*|[^:=]*[:=][\s"':=]*""")
+_MIXED = re.compile("[A-Za-z][0-9]|[0-9][A-Za-z]")
 _HINTS = ("password", "passwd", "secret", "token", "apikey", "api_key")
-_MORE_HINTS = ("bearer", "credential", "passphrase", "pwd", "private", "access", "auth")
+_MORE_HINTS = (*_HINTS, "api", "bearer", "credential", "passphrase", "pwd", "private", "access", "auth")
 
 
 class Span(NamedTuple):
@@ -69,6 +77,22 @@ def novelty(text: str, start: int, end: int) -> float:
     return (len(compress(before + own)) - len(compress(before))) / max(1, end - start)
 
 
+def announced_strings(text: str) -> Iterator[tuple[int, int]]:
+    """Strings of letters and digits that follow a sensitive word within ``NEAR_CHARS``.
+
+    Plain words are as new to a compressor as keys are, so a string must have
+    both; unless it is a value given to the word, they must also touch, which
+    leaves out dates and addresses made of words.
+    """
+    words = [m.end() for m in _SENSITIVE.finditer(text)]
+    for m in _STRING.finditer(text) if words else ():
+        start, end = m.span()
+        k = bisect_right(words, start)
+        if (k and start - words[k - 1] <= NEAR_CHARS and re.search("[0-9]", m[0]) and re.search("[A-Za-z]", m[0])
+                and (_MIXED.search(m[0]) or _GIVEN.fullmatch(text, words[k - 1], start))):
+            yield start, end
+
+
 def find_secrets(text: str) -> tuple[list[Span], list[Span]]:
     """Secrets of the known forms, and other incompressible strings that sensitive words announce.
 
@@ -84,10 +108,8 @@ def find_secrets(text: str) -> tuple[list[Span], list[Span]]:
     base += [("hex", *m.span()) for m in _HEX.finditer(text)]
     base.sort(key=lambda s: s[1])
     if any(h in low for h in _MORE_HINTS):
-        for m in _SENSITIVE.finditer(text):
-            start, end = m.span(1)
-            if (re.search("[0-9]", m[1]) and re.search("[A-Za-z]", m[1])
-                    and not any(s < end and start < e for _, s, e in base)
+        for start, end in announced_strings(text):
+            if (not any(s < end and start < e for _, s, e in base)
                     and (new := novelty(text, start, end)) >= LEAST_NOVELTY):
                 more.append(Span("novel", start, end, new))
     return [Span(k, s, e, novelty(text, s, e)) for k, s, e in base], more

@@ -79,6 +79,18 @@ def test_novel_strings_in_sensitive_context():
     assert secrets.find_secrets(f"the number {key} is a part")[1] == []
 
 
+def test_strings_near_any_sensitive_word_are_found():
+    """The keys are made up for the test."""
+    key = "q7Rk2mXw9LpZ4tVb"
+    for before in ("SECRET_KEY = '", "SECRET_KEY=", "X-API-Key: ", "secret key: ", "my password is ",
+                   "Authorization: Basic ", "the API key for the test site is "):
+        text = f"{before}{key}' and more"
+        assert [text[s.start:s.end] for s in secrets.find_secrets(text)[1]] == [key], before
+        assert key not in secrets.mask_text(text)
+    for text in ("a token of acknowledgement", "access tokens changed on 2019-2020.annual.report", f"authors write {key}"):
+        assert secrets.find_secrets(text) == ([], [])
+
+
 def test_masking(documents):
     texts = ["my password=abcd12345678 ok", "clean", None, "token = " + "0f" * 20 + " end"]
     docs = documents(texts)
