@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from schoolscope.sources.tables import read_table
 
-#: Characters before a span in which context words count.
+#: Characters before a span in which context words count, or a span of the same kind that has context.
 CONTEXT_CHARS = 60
 #: What a context word adds to a span's score.
 CONTEXT_GAIN = 0.4
@@ -58,6 +58,27 @@ class Kind(NamedTuple):
     context: str
 
 
+#: Countries by the length of their account numbers.
+IBAN_COUNTRIES = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HU LB NI PL SV",
+    29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU"}
+
+
+def _iban_pattern() -> str:
+    """Account numbers in groups of four, as long as their country's are; of other countries, the longest."""
+    forms = []
+    for length, countries in IBAN_COUNTRIES.items():
+        groups, rest = divmod(length - 4, 4)
+        last = rf"\x20?[A-Z0-9]{{{rest}}}" if rest else ""
+        forms.append(rf"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?:\x20?[A-Z0-9]{{4}}){{{groups}}}{last}")
+    known = "|".join(IBAN_COUNTRIES.values()).replace(" ", "|")
+    forms.append(rf"(?!{known})[A-Z]{{2}}[0-9]{{2}}(?:\x20?[A-Z0-9]{{4}}){{2,7}}(?:\x20?[A-Z0-9]{{1,3}})?")
+    # The first look ahead spares most places the search through the countries.
+    return rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?:{'|'.join(forms)})(?![A-Za-z0-9])"
+
+
 BASE_KINDS = (
     # An address starts where its run of characters does, or right after the last match.
     Kind("email", r"(?:(?<![A-Za-z0-9._%+-])|\G)[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
@@ -70,7 +91,7 @@ BASE_KINDS = (
          lambda m: F.length(_digits(m)).between(8, 15), 0.7, "phone|call|tel|mobile"),
 )
 MORE_KINDS = (
-    Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
+    Kind("iban", _iban_pattern(),
          lambda m: mod97(F.replace(m, F.lit(" "), F.lit(""))), 0.8, "iban|account|bank|transfer"),
     Kind("ssn", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
          lambda m: ~m.rlike("^(?:000|666|9)|-00-|-0000$"), 0.3, "ssn|social security|tax id"),
@@ -83,24 +104,30 @@ def find_spans(text: Column, kind: Kind) -> Column:
     """Confirmed spans of one kind in code points, end exclusive, in text order.
 
     Positions follow from the lengths of the matches and of the pieces
-    between them.
+    between them.  Context reaches back over earlier matches, and through a
+    list or table whose spans lie no further apart.
     """
+    reach = F.lit(CONTEXT_CHARS)
     matches = F.regexp_extract_all(text, F.lit(kind.pattern), 0)
     gaps = F.split(text, kind.pattern, -1)
     # A piece is the text before a match; the last one has no match after it.
     parts = F.zip_with(matches, F.slice(gaps, F.lit(1), F.size(matches)), lambda m, g: F.struct(
         F.length(g).alias("gap"), F.length(m).alias("size"), kind.valid(m).alias("valid"),
-        F.lower(F.right(g, F.lit(CONTEXT_CHARS))).rlike(kind.context).alias("told")))
+        F.right(g, reach).alias("before"), F.right(m, reach).alias("end")))
     none = F.array().cast(_SPANS)
 
     def add(a: Column, p: Column) -> Column:
         start = a["at"] + p["gap"]
+        last = F.try_element_at(a["spans"], F.lit(-1))
+        before = F.right(F.concat(a["tail"], p["before"]), reach)
+        listed = (F.size(a["spans"]) > 0) & (last["score"] > kind.score) & (start - last["end"] <= CONTEXT_CHARS)
+        told = F.lower(before).rlike(kind.context) | F.coalesce(listed, F.lit(False))
         span = F.struct(F.lit(kind.name).alias("kind"), start.alias("start"), (start + p["size"]).alias("end"),
-                        (F.lit(kind.score) + F.when(p["told"], CONTEXT_GAIN).otherwise(0.0)).alias("score"))
-        return F.struct((start + p["size"]).alias("at"),
+                        (F.lit(kind.score) + F.when(told, CONTEXT_GAIN).otherwise(0.0)).alias("score"))
+        return F.struct((start + p["size"]).alias("at"), F.right(F.concat(before, p["end"]), reach).alias("tail"),
                         F.when(p["valid"], F.concat(a["spans"], F.array(span))).otherwise(a["spans"]).alias("spans"))
 
-    start = F.struct(F.lit(0).alias("at"), none.alias("spans"))
+    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("tail"), none.alias("spans"))
     return F.when(text.rlike(kind.pattern), F.aggregate(parts, start, add, lambda a: a["spans"])).otherwise(none)
 
 

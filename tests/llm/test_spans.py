@@ -62,6 +62,16 @@ def test_checksums_and_context_add_spans(documents):
     assert found == {0: ["GB82 WEST 1234 5698 7654 32"], 1: [], 2: ["123-45-6789"], 3: []}
 
 
+def test_lists_and_words_after_account_numbers(documents):
+    numbers = [f"{n}-45-6789" for n in range(123, 143)]
+    texts = ["social security numbers: " + ", ".join(numbers), "Part 123-45-6789, 234-56-7891",
+             "ES91 2100 0418 4502 0005 1332 BIC CAIXESBB", "GB82 WEST 1234 5698 7654 32 OR NO93 8601 1117 947 NOW"]
+    found = {r.doc_id: [texts[r.doc_id][s.start:s.end] for s in r.more]
+             for r in personal_data.find_personal_data(documents(texts)).collect()}
+    assert found == {0: numbers, 1: [], 2: ["ES91 2100 0418 4502 0005 1332"],
+                     3: ["GB82 WEST 1234 5698 7654 32", "NO93 8601 1117 947"]}
+
+
 def test_base_secrets_match_plain_patterns(documents, tmp_path):
     parts = ["token", "Secret", "passwd", "API_KEY", "apikey", "=", ": ", "'", '"', "abcd1234", "0f" * 17, "AKIA", "ABCD" * 4,
              " ", "é😀", "\n", "x", "ſecret", "toKen"]
