@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
+import uuid
 from bisect import bisect_right
 from itertools import accumulate
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from schoolscope.operators.ranking import dense_number
-from schoolscope.session import checkpoint_root
+from schoolscope.session import parallelism, work_path
 from schoolscope.sources.tables import read_table
 
 SHARDS = 8
@@ -36,6 +36,11 @@ def group_key(col: str | Column) -> Column:
     return F.xxhash64(F.coalesce(col, F.lit("")))
 
 
+def document_size(col: str | Column) -> Column:
+    """UTF-8 bytes of a text plus one; NULL counts as the empty text."""
+    return (F.octet_length(F.coalesce(col, F.lit(""))) + 1).cast("long")
+
+
 def _spans(groups: DataFrame, bits: int, within: list[Span] | None = None) -> list[Span]:
     """Sizes of the key ranges that share ``bits`` leading bits, in key order."""
     if within:
@@ -109,27 +114,33 @@ def shard_documents(docs: DataFrame, shards: int = SHARDS, id_col: str = "doc_id
                     text_col: str = "text") -> DataFrame:
     """Deal documents into ``shards`` shards of nearly equal bytes; equal texts stay together.
 
-    A document's size is its UTF-8 bytes plus one (NULL: one).  Returns the
-    id, ``size``, ``text_crc32``, ``shard`` and ``slot``, the row's place in
-    its shard from 0.  NULL and empty texts form one group.  The largest shard
-    is as small as whole groups in key order allow; with fewer groups than
-    shards some shards stay empty.
+    A document's size is its UTF-8 bytes plus one (NULL: one).  Returns all
+    columns with ``shard`` and ``slot``, the row's place in its shard from 0;
+    rows are stored in that order.  NULL and empty texts form one group.  The
+    largest shard is as small as whole groups in key order allow; with fewer
+    groups than shards some shards stay empty.
     """
-    checkpoint_root(docs.sparkSession)
-    text = F.coalesce(text_col, F.lit(""))
-    sized = docs.select(F.col(id_col), (F.octet_length(text) + 1).cast("long").alias("size"),
-                        F.crc32(text).alias("text_crc32"), group_key(text_col).alias("key")).checkpoint()
-    starts = shard_starts(sized.select("key", "size"), shards)
-    shard = sum((F.when(F.col("key") >= s, 1).otherwise(0) for s in starts), F.lit(0))
-    placed = dense_number(sized.withColumn("shard", shard), [F.col("key"), F.col(id_col)], "place")
-    firsts = placed.groupBy("shard").agg(F.min("place").alias("first"))
-    return (placed.join(F.broadcast(firsts), "shard")
-            .select(id_col, "size", "text_crc32", "shard", (F.col("place") - F.col("first")).alias("slot")))
+    spark = docs.sparkSession
+    path = work_path(spark, f"shards-{uuid.uuid4().hex}")
+    groups = docs.select(group_key(text_col).alias("key"), document_size(text_col).alias("size")).checkpoint()
+    starts = shard_starts(groups, shards)
+    shard = sum((F.when(F.col("__key") >= s, 1).otherwise(0) for s in starts), F.lit(0))
+    order = [F.col("__key"), F.col(id_col), F.col("__tie")]
+    (docs.withColumns({"__key": group_key(text_col), "__tie": F.monotonically_increasing_id()})
+     .repartitionByRange(parallelism(spark), *order).sortWithinPartitions(*order)
+     .withColumns({"shard": shard, "__part": F.spark_partition_id(), "__at": F.monotonically_increasing_id()})
+     .drop("__key", "__tie").write.option("compression", "zstd").parquet(path))
+    stored = spark.read.parquet(path)
+    # A shard's rows follow one another, so its slots go on from part to part.
+    parts = stored.groupBy("shard", "__part").agg(F.min("__at").alias("__first"), F.count("*").alias("__rows"))
+    earlier = Window.partitionBy("shard").orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = parts.withColumn("__before", F.coalesce(F.sum("__rows").over(earlier), F.lit(0)))
+    return (stored.join(F.broadcast(parts), ["shard", "__part"])
+            .select(*docs.columns, "shard", (F.col("__before") + F.col("__at") - F.col("__first")).alias("slot")))
 
 
 def shard_documents_job(spark: SparkSession, tables: str) -> DataFrame:
     """All documents in eight shards of nearly equal bytes."""
-    docs = read_table(spark, tables, "documents", ["doc_id", "text"])
-    return shard_documents(docs).select(
-        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
-        F.lit(None).cast("int").alias("grown_shard"))
+    return shard_documents(read_table(spark, tables, "documents")).select(
+        "doc_id", document_size("text").alias("size"), F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"),
+        F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))

@@ -35,14 +35,24 @@ def test_largest_shard_is_minimal(spark, monkeypatch, first_bits, hot):
 
 def test_documents(documents):
     rows = [(i % 90, f"text {i % 37} é" * (i % 11)) for i in range(300)] + [(None, None), (4, None), (4, "")]
-    found = sharding.shard_documents(documents(rows)).collect()
+    docs = documents(rows)
+    sharded = sharding.shard_documents(docs)
+    assert sharded.columns == [*docs.columns, "shard", "slot"]
+    found = sharded.collect()
     assert len(found) == 303
     shard_of, slots = {}, defaultdict(list)
     for r in found:
-        assert shard_of.setdefault(r.text_crc32, r.shard) == r.shard
+        assert shard_of.setdefault(r.text or "", r.shard) == r.shard
         slots[r.shard].append(r.slot)
     for found_slots in slots.values():
         assert sorted(found_slots) == list(range(len(found_slots)))
+    assert sorted(map(repr, (r[:-2] for r in found))) == sorted(map(repr, map(tuple, docs.collect())))
+
+
+def test_job_columns(documents, spark, tmp_path):
+    rows = [(i % 90, f"text {i % 37} é" * (i % 11)) for i in range(300)] + [(None, None), (4, None), (4, "")]
+    documents(rows).write.parquet(str(tmp_path / "documents.parquet"))
+    found = sharding.shard_documents_job(spark, str(tmp_path)).collect()
     expected = sorted((i or -1, len((t or "").encode()) + 1, crc32((t or "").encode())) for i, t in rows)
     assert sorted((r.doc_id or -1, r["size"], r.text_crc32) for r in found) == expected
 
