@@ -37,6 +37,23 @@ def slices(batch: pa.RecordBatch, column: int = 0) -> Iterator[pa.RecordBatch]:
         first, done = last, int(ends[last - 1])
 
 
+def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    """One batch for each group of equal keys, from rows sorted by that key."""
+    waiting: list[pa.RecordBatch] = []
+    for batch in batches:
+        keys = batch[key].to_numpy()
+        cuts = [0, *(np.flatnonzero(keys[1:] != keys[:-1]) + 1).tolist(), len(keys)]
+        for first, last in zip(cuts, cuts[1:]):
+            if first == last:
+                continue
+            if waiting and waiting[0][key][0] != batch[key][first]:
+                yield pa.concat_batches(waiting)
+                waiting = []
+            waiting.append(batch.slice(first, last - first))
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
 def append_columns(df: DataFrame, source: str, fields: T.StructType,
                    compute: Callable[[pa.Array], Iterable[pa.Array | list]],
                    keep: list[str] | None = None) -> DataFrame:
