@@ -23,6 +23,8 @@ PERCENT = 85
 #: Points of a tree's leaf, and of the part of a large cell that one tree holds.
 LEAF_POINTS = 32
 TREE_POINTS = 8192
+#: Coordinates of a point for each group: with more of them fewer pairs survive in vain.
+FINER = 4
 
 _SET = T.StructType([T.StructField("n_shingles", T.LongType()), T.StructField("node", T.LongType())])
 _MARKS = T.StructType([*_SET.fields, T.StructField("marks", T.ArrayType(T.LongType()))])
@@ -59,9 +61,10 @@ def _classes(size: int, percent: int) -> range:
 
 
 def count_point(shingles: np.ndarray, size_class: int, percent: int = PERCENT) -> np.ndarray:
-    """How many shingles of a sorted set fall into each group."""
-    begins = np.searchsorted(shingles, _groups(size_class, percent)[0])
-    return np.diff(begins, append=len(shingles))
+    """How many shingles of a sorted set fall into each group, with finer groups than those for marks."""
+    count = FINER * len(_groups(size_class, percent)[0])
+    begins = np.arange(count, dtype=np.uint64) * np.uint64(2**64 // count)
+    return np.diff(np.searchsorted(shingles, begins), append=len(shingles))
 
 
 def group_marks(shingles: np.ndarray, percent: int = PERCENT) -> np.ndarray:
@@ -208,22 +211,25 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 def _possible_pairs(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Pairs from cells whose members are not all linked yet, found by a tree of count points for each cell.
 
-    A very large cell is dealt to several trees, one for every two of its parts.
+    Cells with the same members count once.  A very large cell is dealt to
+    several trees, one for every two of its parts.
     """
     cell = Window.partitionBy("mark")
     parts = F.ceil(F.col("size") / TREE_POINTS).cast("int")
     own = F.pmod("node", parts)
-    open_cells = (members.withColumn("size", F.count("node").over(cell))
-                  .withColumn("low", F.min("root").over(cell)).withColumn("high", F.max("root").over(cell))
-                  .where("low != high")
-                  .select("mark", "node", "root", own.alias("own"), F.explode(F.sequence(F.lit(0), parts - 1)).alias("other"))
-                  .select("node", "root", F.col("mark").bitwiseAND(255).cast("int").alias("class"),
-                          F.xxhash64("mark", F.least("own", "other"), F.greatest("own", "other")).alias("cell"))
+    alike = (members.withColumn("size", F.count("node").over(cell))
+             .withColumn("low", F.min("root").over(cell)).withColumn("high", F.max("root").over(cell))
+             .withColumn("same", F.bit_xor(F.xxhash64("node")).over(cell))
+             .where("low != high")
+             .groupBy("same", "size", "node", "root").agg(F.min(F.col("mark").bitwiseAND(255).cast("int")).alias("class")))
+    open_cells = (alike.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
+                  .select("node", "root", "class",
+                          F.xxhash64("same", "size", F.least("own", "other"), F.greatest("own", "other")).alias("cell"))
                   .checkpoint())
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            points = [count_point(np.frombuffer(s.as_buffer(), np.uint64), k, percent).astype(np.uint32).tobytes()
+            points = [count_point(np.frombuffer(s.as_buffer(), np.uint64), k, percent).astype(np.uint16).tobytes()
                       for s, k in zip(batch["shingles"], batch["class"].to_pylist())]
             yield pa.RecordBatch.from_arrays([batch["node"], batch["class"], pa.array(points, pa.binary())],
                                              ["node", "class", "point"])
@@ -231,7 +237,7 @@ def _possible_pairs(members: DataFrame, sets: DataFrame, percent: int) -> DataFr
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in whole_groups(batches, "cell"):
             nodes = group["node"].to_numpy()
-            points = np.frombuffer(b"".join(group["point"].to_pylist()), np.uint32).reshape(len(nodes), -1)
+            points = np.frombuffer(b"".join(group["point"].to_pylist()), np.uint16).reshape(len(nodes), -1)
             a, b = close_points(points, group["root"].to_numpy(), percent)
             yield pa.RecordBatch.from_pydict({"a": np.minimum(nodes[a], nodes[b]), "b": np.maximum(nodes[a], nodes[b])})
 
@@ -256,8 +262,8 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     links reach.  Equal sets are one node, however many documents have them.
     Shingles are dealt into groups by hash, as many as two linked sets can
     differ in and some more, so linked sets share the content of a group and
-    meet there.  Each node is first compared with one that it meets most
-    often, which links the bulk of every family of near copies; what is still
+    meet there.  Each node is first compared with the most central one that it
+    meets, which links the bulk of every family of near copies; what is still
     apart in a cell goes through an R-tree of group counts, and surviving
     pairs are compared in full.  No link is lost.
 
@@ -269,9 +275,14 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     found = _with_sets(docs, "text", shingle, ["id"]).checkpoint()
     cell = Window.partitionBy("mark")
-    members = (_with_marks(docs, "text", shingle, percent)
-               .withColumn("hub", F.min("node").over(cell)).withColumn("last", F.max("node").over(cell))
-               .where("hub != last").select("mark", "node", "hub").distinct().checkpoint())
+    met = (_with_marks(docs, "text", shingle, percent)
+           .withColumn("low", F.min("node").over(cell)).withColumn("high", F.max("node").over(cell))
+           .withColumn("size", F.count("node").over(cell))
+           .where("low != high").select("mark", "node", "size").distinct().checkpoint())
+    central = met.groupBy("node").agg(F.sum("size").alias("meetings"))
+    members = (met.join(central, "node")
+               .withColumn("hub", F.max(F.struct("meetings", "node")).over(cell)["node"])
+               .select("mark", "node", "hub").checkpoint())
     nodes = (members.select("node").distinct()
              .join(found.groupBy("node").agg(F.min("id").alias("id")), "node").checkpoint())
     texts = docs.join(nodes.select("id"), docs["id"].eqNullSafe(nodes["id"]), "left_semi")
