@@ -11,6 +11,7 @@ from schoolscope.operators import (
     extract,
     history,
     models,
+    nearby,
     positions,
     quality,
     reconcile,
@@ -18,11 +19,13 @@ from schoolscope.operators import (
     similarity,
     topics,
 )
-from schoolscope.plans import incremental, mart, refresh
+from schoolscope.plans import incremental, mart, refresh, warehouse
 from schoolscope.sources import city_list, dashboard_csv, stage_files
 
 JOBS = {
     "build_school_mart": mart.build_school_mart_job,
+    "publish_warehouse": warehouse.publish_warehouse_job,
+    "nearby_schools": nearby.nearby_schools_job,
     "location_dim": models.location_dim_job,
     "school_details_dim": models.school_details_dim_job,
     "school_performance_dim": models.school_performance_dim_job,

@@ -4,35 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from schoolscope.operators import models
-from schoolscope.sources.tables import overwrite_table, publish_view, read_table
-
-FACT_TABLE = "fact.reviews_fact"
-
-
-def publish_school_mart(schools: DataFrame, reviews: DataFrame,
-                        fact_table: str = FACT_TABLE) -> DataFrame:
-    """Build every model and publish it; rerunning gives the same tables.
-
-    The dimensions and the mart are views (recomputed on read); the fact is
-    rebuilt in full as a table, and the summary reads the stored fact so the
-    dense numbering is computed once.
-    """
-    spark = schools.sparkSession
-    location = models.location_dim(schools)
-    details = models.school_details_dim(schools)
-    performance = models.school_performance_dim(schools)
-    publish_view(location, "location_dim")
-    publish_view(details, "school_details_dim")
-    publish_view(performance, "school_performance_dim")
-    overwrite_table(models.reviews_fact(reviews), fact_table)
-    fact = spark.table(fact_table)
-    summary = models.review_summary(fact)
-    mart = models.school_mart(models.school_base(location, details, performance), summary)
-    publish_view(mart, "school_performance_reviews_mart")
-    return spark.table("school_performance_reviews_mart")
+from schoolscope.plans.warehouse import MART, publish_warehouse, stored_table
 
 
 def build_school_mart_job(spark: SparkSession, tables: str) -> DataFrame:
-    return publish_school_mart(read_table(spark, tables, "staged_schools"),
-                               read_table(spark, tables, "staged_reviews"))
+    """Publish every model over the stage tables and read the mart; rerunning gives the same tables."""
+    names = publish_warehouse(spark, stored_table(tables, "staged_schools"), stored_table(tables, "staged_reviews"))
+    return spark.table(names[MART])

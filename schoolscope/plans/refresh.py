@@ -21,7 +21,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from schoolscope.operators import dashboard, enrich, extract
-from schoolscope.plans.mart import publish_school_mart
+from schoolscope.plans.warehouse import MART, publish_warehouse
 from schoolscope.session import work_path
 from schoolscope.sources import city_list, stage_files
 from schoolscope.sources.tables import append_table, overwrite_table, read_table
@@ -63,11 +63,8 @@ def refresh_all(spark: SparkSession, tables: str, stage_root: str | None = None,
                                os.path.join(stage_root, "reviews"),
                                schools_table=schools_stage, reviews_table=reviews_stage,
                                skipped_table=f"staging.skipped_files{sfx}", name_root=stage_root)
-    schools = spark.table(schools_stage).drop("file_name")
-    reviews = spark.table(reviews_stage).drop("file_name")
-
-    mart = publish_school_mart(schools, reviews, fact_table=f"fact.reviews_fact{sfx}")
-    board = dashboard.Dashboard(schools)
+    mart = spark.table(publish_warehouse(spark, schools_stage, reviews_stage, sfx)[MART])
+    board = dashboard.Dashboard(spark.table(schools_stage))
     overwrite_table(board.kpis(), f"analytics.dashboard_kpis{sfx}")
     overwrite_table(board.city_kpis(), f"analytics.city_kpis{sfx}")
     return mart

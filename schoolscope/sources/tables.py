@@ -75,11 +75,6 @@ def overwrite_table(df: DataFrame, name: str) -> None:
         df.write.mode("overwrite").format("parquet").saveAsTable(name)
 
 
-def publish_view(df: DataFrame, name: str) -> None:
-    """Publish a model as a view that is recomputed on every read."""
-    df.createOrReplaceTempView(name)
-
-
 def append_temp_view(df: DataFrame, name: str) -> DataFrame:
     """Append rows to a session-scoped view, creating it when absent."""
     spark = df.sparkSession
