@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from schoolscope.llm.batches import append_columns, whole_groups
+from schoolscope.llm.groups import first_members
 from schoolscope.llm.words import find_words, mix
 from schoolscope.operators.components import connected_components
 from schoolscope.session import checkpoint_root, parallelism
@@ -268,7 +269,7 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     pairs are compared in full.  No link is lost.
 
     NULL texts and texts without words have no shingles and stay alone.
-    Repeated rows stay repeated; rows that share an id count as one document.
+    Repeated rows stay repeated.
     Rows without an id get the smallest id of their group, or NULL.
     """
     checkpoint_root(docs.sparkSession)
@@ -298,24 +299,10 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     links = _similar(near, sets, percent).checkpoint()
     rooted = members.join(_roots(nodes.select("node"), links), "node").select("mark", "node", "root")
     links = links.unionByName(_similar(_possible_pairs(rooted, sets, percent), sets, percent))
-    return _component_ids(found, links)
-
-
-def _component_ids(found: DataFrame, links: DataFrame) -> DataFrame:
-    """Carry the smallest id of every group to its documents.
-
-    Nodes are named by their smallest id while groups are formed, so that the
-    group's name is its smallest id and no join brings a whole group together.
-    """
-    named = (found.where("node IS NOT NULL").groupBy("node").agg(F.min("id").alias("id"))
-             .select("node", F.struct(F.col("id").isNull().alias("unknown"), "id",
-                                      F.when(F.col("id").isNull(), F.col("node")).alias("node")).alias("name")).checkpoint())
-    ends = [named.select(F.col("node").alias(side), F.col("name").alias(f"{side}_name")) for side in "ab"]
-    edges = links.join(ends[0], "a").join(ends[1], "b").select(F.col("a_name").alias("a"), F.col("b_name").alias("b"))
-    groups = connected_components(edges).select(F.col("node").alias("name"), F.col("root.id").alias("group_id"))
-    final = named.join(groups, "name", "left").select("node", F.coalesce("group_id", "name.id").alias("component_id"))
-    return (found.join(final, "node", "left")
-            .select("id", "n_shingles", F.when(F.col("node").isNull(), F.col("id")).otherwise(F.col("component_id"))
+    nodes = found.where("node IS NOT NULL").groupBy("node").agg(F.min("id").alias("id"))
+    groups = first_members(nodes, links).select("node", F.col("first.id").alias("group_id"))
+    return (found.join(groups, "node", "left")
+            .select("id", "n_shingles", F.when(F.col("node").isNull(), F.col("id")).otherwise(F.col("group_id"))
                     .alias("component_id")))
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from itertools import combinations
 from math import comb
 
@@ -14,15 +15,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from schoolscope.llm.batches import append_columns, as_bytes
-from schoolscope.operators.components import connected_components
+from schoolscope.llm.groups import first_members
 from schoolscope.session import checkpoint_root, parallelism, ship_package
 from schoolscope.sources.tables import read_table
 
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
-#: Bits of a variant that choose its bucket, per splitting step.
-STEP_BITS = 6
-#: Variants that one bucket may hold before it is split further.
+#: Most leading bits of a variant that choose its bucket.
+BUCKET_BITS = 18
+#: Variants that one bucket, and one sorting step within it, may hold.
 BUCKET_VARIANTS = 8_000_000
 
 _FINGERPRINT = T.StructType([T.StructField("fingerprint", T.LongType())])
@@ -68,43 +69,63 @@ def _masks(bits: int, weight: int) -> np.ndarray:
     return np.array([sum(1 << b for b in c) for c in combinations(range(bits), weight)], np.uint64)
 
 
-def _split(members: DataFrame, depth: int, radius: int) -> DataFrame:
-    """Send every fingerprint on to the buckets that hold its variants.
+def _variants_inside(bits: int, radius: int) -> np.ndarray:
+    """Variants over the given number of bits, by how much of the radius was spent before."""
+    return np.array([sum(comb(bits, w) for w in range(radius - used + 1)) for used in range(radius + 1)])
 
-    A bucket holds the variants that share their first bits, so one row stands
-    for all of a fingerprint's variants in that bucket.  ``used`` counts the
-    bits flipped so far; the rest of the radius is spent inside the bucket.
+
+def plan_buckets(counts: np.ndarray, radius: int, limit: int = BUCKET_VARIANTS) -> list[np.ndarray]:
+    """Which buckets are split by another bit, for every number of leading bits.
+
+    ``counts`` has the number of fingerprints for each value of the leading
+    ``BUCKET_BITS`` bits.  A bucket also holds variants of fingerprints that
+    begin differently, up to the radius.
     """
-    bits = min(STEP_BITS, 64 - depth)
-    flips = F.array(*[F.struct(F.lit(int(m)).alias("mask"), F.lit(w).alias("weight"))
-                      for w in range(radius + 1) if w <= bits for m in _masks(bits, w)])
-    part = F.shiftrightunsigned("fingerprint", 64 - depth - bits).bitwiseAND((1 << bits) - 1)
-    return (members.withColumn("flip", F.explode(flips))
-            .where(F.col("used") + F.col("flip.weight") <= radius)
-            .select((F.shiftleft("bucket", bits) + part.bitwiseXOR(F.col("flip.mask"))).alias("bucket"),
-                    F.lit(depth + bits).alias("depth"), "fingerprint",
-                    (F.col("used") + F.col("flip.weight")).cast("int").alias("used")))
-
-
-def _buckets(prints: DataFrame, radius: int) -> DataFrame:
-    """Deal the variants of all fingerprints into buckets of bounded size.
-
-    Buckets that are still too large, such as those around a large family of
-    near copies, are split by further bits until none is left.
+    plan, reached = [], np.ones(1, bool)
+    for bits in range(int(len(counts)).bit_length() - 1):
+        own, place = counts.reshape(2**bits, -1).sum(1), np.arange(2**bits)
+        load = sum(n * own[place ^ int(m)] for w, n in enumerate(_variants_inside(64 - bits, radius)) for m in _masks(bits, w))
+        plan.append(reached & (load > limit))
+        reached = np.repeat(plan[-1], 2)
+        if not reached.any():
+            break
+    return plan
+
+
+def _deal(prints: np.ndarray, plan: list[np.ndarray], radius: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """Buckets with variants of each fingerprint: bucket, fingerprint and bits flipped so far.
+
+    One row stands for all of a fingerprint's variants in a bucket.  A bucket
+    is numbered by its leading bits behind a 1.
     """
-    done, depth = None, 0
-    rest = prints.select(F.lit(0).cast("long").alias("bucket"), "fingerprint", F.lit(0).alias("used"))
-    while True:
-        rest, depth = _split(rest, depth, radius), min(64, depth + STEP_BITS)
-        inside = F.element_at(F.array(*[F.lit(sum(comb(64 - depth, w) for w in range(radius - used + 1)))
-                                        for used in range(radius + 1)]), F.col("used") + 1)
-        large = (rest.groupBy("bucket").agg(F.sum(inside).alias("variants"))
-                 .where(F.col("variants") > BUCKET_VARIANTS).select("bucket").checkpoint())
-        if depth == 64 or large.isEmpty():
-            return rest if done is None else done.unionByName(rest)
-        small = rest.join(large, "bucket", "left_anti")
-        done = small if done is None else done.unionByName(small)
-        rest = rest.join(large, "bucket", "left_semi")
+    bucket, used = np.ones(len(prints), np.int64), np.zeros(len(prints), np.int8)
+    for bits in range(len(plan) + 1):
+        split = plan[bits][bucket - 2**bits] if bits < len(plan) else np.zeros(len(bucket), bool)
+        yield bucket[~split], prints[~split], used[~split]
+        prints, used, bucket = prints[split], used[split], bucket[split] * 2
+        bit = (prints >> np.uint64(63 - bits) & np.uint64(1)).astype(np.int64)
+        more = used < radius
+        bucket = np.concatenate([bucket + bit, bucket[more] + 1 - bit[more]])
+        prints, used = np.concatenate([prints, prints[more]]), np.concatenate([used, used[more] + np.int8(1)])
+
+
+def _buckets(prints: DataFrame, radius: int, limit: int) -> DataFrame:
+    """Copy all fingerprints once, to the buckets of bounded size that hold their variants.
+
+    The driver plans the buckets from one count for each value of the leading bits.
+    """
+    lead = F.shiftrightunsigned("fingerprint", 64 - BUCKET_BITS).cast("int").alias("lead")
+    counts = np.zeros(2**BUCKET_BITS, np.int64)
+    for row in prints.groupBy(lead).count().collect():
+        counts[row["lead"]] = row["count"]
+    plan = plan_buckets(counts, radius, limit)
+
+    def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for bucket, own, used in _deal(batch["fingerprint"].to_numpy().view(np.uint64), plan, radius):
+                yield pa.RecordBatch.from_pydict({"bucket": bucket.astype(np.int32), "fingerprint": own.view(np.int64), "used": used})
+
+    return prints.select("fingerprint").mapInArrow(deal, "bucket int, fingerprint long, used byte")
 
 
 def _local_roots(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -122,12 +143,21 @@ def _local_roots(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         root = new
 
 
-def _links_in_bucket(prints: np.ndarray, used: np.ndarray, depth: int, distance: int) -> np.ndarray:
+def _links_in_bucket(prints: np.ndarray, used: np.ndarray, depth: int, distance: int,
+                     limit: int = BUCKET_VARIANTS) -> np.ndarray:
     """For each fingerprint of a bucket the smallest it is linked to through equal variants.
 
     Fingerprints that share a variant are compared with the one nearest to
-    that variant, which keeps every chain of links within the distance.
+    that variant, which keeps every chain of links within the distance.  A
+    bucket beyond the limit is worked off in halves, by its next bit.
     """
+    if depth < 64 and _variants_inside(64 - depth, (distance + 1) // 2)[used].sum() > limit:
+        bit, links = prints >> np.uint64(63 - depth) & np.uint64(1), []
+        for half in (0, 1):
+            spent = used + (bit != half)
+            own = np.flatnonzero(spent <= (distance + 1) // 2)
+            links.append((own, own[_links_in_bucket(prints[own], spent[own], depth + 1, distance, limit)]))
+        return _local_roots(len(prints), *map(np.concatenate, zip(*links)))
     radius, bits = (distance + 1) // 2, 64 - depth
     low = np.uint64((1 << bits) - 1) if bits else np.uint64(0)
     variants, owners, flips = [], [], []
@@ -165,26 +195,24 @@ def link_fingerprints(prints: DataFrame, distance: int = MAX_DISTANCE) -> DataFr
     """
     ship_package(prints.sparkSession)
 
+    radius, limit = (distance + 1) // 2, BUCKET_VARIANTS
+
     def link(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("fingerprint")
         own = rows["fingerprint"].to_numpy()
-        root = _links_in_bucket(own.view(np.uint64), rows["used"].to_numpy(), int(key[0]), distance)
+        depth = int(key[0]).bit_length() - 1
+        root = _links_in_bucket(own.view(np.uint64), rows["used"].to_numpy().astype(np.int64), depth, distance, limit)
         linked = np.flatnonzero(root != np.arange(len(own)))
         return pd.DataFrame({"a": own[linked], "b": own[root[linked]]})
 
-    dealt = _buckets(prints, (distance + 1) // 2)
-    return (dealt.repartition(parallelism(prints.sparkSession), "depth", "bucket")
-            .groupBy("depth", "bucket").applyInPandas(link, "a long, b long"))
+    return (_buckets(prints, radius, limit).repartition(parallelism(prints.sparkSession), "bucket")
+            .groupBy("bucket").applyInPandas(link, "a long, b long"))
 
 
 def group_fingerprints(hashed: DataFrame, id_col: str = "doc_id", distance: int = MAX_DISTANCE) -> DataFrame:
-    """One row per distinct fingerprint: the ``root`` of its group and ``component_id``, the group's smallest id."""
-    prints = hashed.groupBy("fingerprint").agg(F.min(id_col).alias("first_id")).checkpoint()
-    roots = connected_components(link_fingerprints(prints, distance))
-    rooted = (prints.join(roots, prints["fingerprint"] == roots["node"], "left")
-              .select("fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root")))
-    smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    return rooted.join(smallest, "root").select("fingerprint", "root", "component_id")
+    """One row per distinct fingerprint (``node``), with the ``first`` member of its group (see ``first_members``)."""
+    prints = hashed.groupBy("fingerprint").agg(F.min(id_col).alias("id")).checkpoint()
+    return first_members(prints.withColumnRenamed("fingerprint", "node"), link_fingerprints(prints, distance))
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -200,9 +228,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     checkpoint_root(docs.sparkSession)
     hashed = with_fingerprints(docs, text_col, shingle, [id_col]).checkpoint()
     groups = group_fingerprints(hashed, id_col, distance)
-    return (hashed.join(groups, "fingerprint")
-            .select(id_col, F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
-                    "component_id"))
+    return (hashed.join(groups, hashed["fingerprint"] == groups["node"])
+            .select(hashed[id_col], F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
+                    F.col("first.id").alias("component_id")))
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -215,9 +243,8 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     checkpoint_root(docs.sparkSession)
     hashed = with_fingerprints(docs, text_col, shingle, [id_col]).checkpoint()
     groups = group_fingerprints(hashed, id_col, distance)
-    kept = (hashed.join(groups, "fingerprint")
-            .groupBy("root").agg(F.min(F.struct(F.col(id_col).isNull(), id_col, "fingerprint")).alias("k"))
-            .select(F.col(f"k.{id_col}").alias("kept_id"), F.col("k.fingerprint").alias("kept_print")))
+    kept = (groups.where(F.col("first.node") == F.col("node"))
+            .select(F.col("first.id").alias("kept_id"), F.col("node").alias("kept_print")))
     marked = with_fingerprints(docs, text_col, shingle)
     same = (marked[id_col].eqNullSafe(kept["kept_id"])) & (marked["fingerprint"] == kept["kept_print"])
     return (marked.join(kept, same, "left_semi").dropDuplicates([id_col, "fingerprint"])

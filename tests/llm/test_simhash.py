@@ -62,7 +62,7 @@ def test_groups_equal_all_pairs(spark, monkeypatch, distance, limit):
     expected = {}
     for p, root in slow_groups(sorted(prints), distance).items():
         expected[signed[p]] = order[signed[root]]
-    assert {r.fingerprint: r.component_id for r in found} == expected
+    assert {r.node: r["first"].id for r in found} == expected
 
 
 def test_odd_documents(documents):
