@@ -54,6 +54,12 @@ def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Rec
         yield pa.concat_batches(waiting)
 
 
+def refuse_clash(columns: list[str], new: list[str]) -> None:
+    """Stop before any work if a column already has the name of a new one."""
+    if clash := sorted({c.lower() for c in columns} & {c.lower() for c in new}):
+        raise ValueError(f"the documents already have these columns, rename them first: {', '.join(clash)}")
+
+
 def append_columns(df: DataFrame, source: str, fields: T.StructType,
                    compute: Callable[[pa.Array], Iterable[pa.Array | list]],
                    keep: list[str] | None = None) -> DataFrame:
@@ -64,6 +70,7 @@ def append_columns(df: DataFrame, source: str, fields: T.StructType,
     """
     ship_package(df.sparkSession)
     keep = df.columns if keep is None else keep
+    refuse_clash(keep, fields.fieldNames())
     narrow = df.select(*[df[c] for c in dict.fromkeys([*keep, source])])
     schema = T.StructType([*[narrow.schema[c] for c in keep], *fields.fields])
     kinds = [to_arrow_type(f.dataType) for f in fields.fields]

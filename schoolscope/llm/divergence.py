@@ -20,6 +20,7 @@ ADDED = 5
 TOP_TERMS = 50
 #: Bytes of text whose terms are counted together.
 BLOCK_BYTES = 2**24
+TERM_COUNTS = "lang string, source string, term string, count long, documents long"
 
 #: Terms are made of ASCII letters and all characters beyond ASCII.
 _LETTERS = np.array([b >= 128 or chr(b).isalpha() for b in range(256)])
@@ -89,7 +90,7 @@ def _terms(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> pa.Array:
     return pa.StringArray.from_buffers(len(starts), pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data[places]))
 
 
-def _count_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def count_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Term counts of consecutive rows, a bounded amount of text at a time."""
     def counted(rows: list[pa.RecordBatch]) -> pa.RecordBatch:
         table = pa.Table.from_batches(rows).combine_chunks()
@@ -151,7 +152,7 @@ def source_divergence(docs: DataFrame, text_col: str = "text", lang_col: str = "
     ship_package(spark)
     docs = docs.select(*[F.coalesce(F.col(c), F.lit("")).alias(n)
                          for c, n in ((text_col, "text"), (lang_col, "lang"), (source_col, "source"))])
-    found = docs.mapInArrow(_count_batches, "lang string, source string, term string, count long, documents long")
+    found = docs.mapInArrow(count_batches, TERM_COUNTS)
     kept = (found.repartition(parallelism(spark), "lang", "term")
             .groupBy("lang", "term", "source").agg(F.sum("count").alias("count"), F.sum("documents").alias("documents"))
             .groupBy("lang", "term").agg(F.sum("documents").alias("documents"), F.sum("count").alias("count"),

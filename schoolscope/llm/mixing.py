@@ -79,11 +79,11 @@ def plan_mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", so
     own; texts without words are never read.
     """
     checkpoint_root(docs.sparkSession)
-    sized = docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"),
-                        word_count(text_col).alias("size")).checkpoint()
+    sized = docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"), word_count(text_col).alias("size"),
+                        *([_mark(text_col)] if keep_source else [])).checkpoint()
     targets = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), repeats=repeats)
     targets = targets.withColumnRenamed("source", "of")
-    order = [F.xxhash64("id"), F.col("id"), F.col("size")]
+    order = [F.xxhash64("id"), F.col("id"), F.col("size"), *([F.col("mark")] if keep_source else [])]
     placed = (running_total(sized, ["source"], order, "size", "before")
               .join(targets, F.col("source").eqNullSafe(F.col("of"))))
     reads = []
@@ -92,38 +92,40 @@ def plan_mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", so
         words = F.greatest(F.lit(0), F.least(F.col("size"), F.floor("target") - begin))
         reads.append(F.struct(training_position(begin.cast("double")).alias("position"), words.alias("words")))
     return (placed.withColumn("passes", F.filter(F.array(*reads), lambda x: x["words"] > 0))
-            .select(F.col("id").alias(id_col), *([F.col("source").alias(source_col)] if keep_source else []),
+            .select(F.col("id").alias(id_col), *([F.col("source").alias(source_col), "mark"] if keep_source else []),
                     "size", "source_size", "target",
                     F.aggregate("passes", F.lit(0).cast("long"), lambda a, x: a + x["words"]).alias("taken"),
                     "passes"))
 
 
-def mix_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                  source_col: str = "source", chars_col: str = "n_chars") -> DataFrame:
+def _mark(text: str) -> Column:
+    """A number for the text, which tells apart documents that share an id."""
+    return F.xxhash64(text).alias("mark")
+
+
+def mix_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
     """The mixed corpus in training order: one row for each time a document is read.
 
-    All columns are kept.  Where a source's demand ends within a document, the
-    text stops after the last word asked for and ``chars_col`` is counted anew.
-    Rows that repeat an id are told apart by source, size and number.
+    All columns are kept, whatever their names, and texts stay whole: where a
+    source's demand ends within a document, it is read to its end if more than
+    half of it was asked for, else not at all.  Rows that repeat an id are
+    told apart by source and text.
     """
-    keys = [id_col, source_col, "__size"]
-    numbered = Window.partitionBy(*keys).orderBy(F.lit(1))
-    plan = (plan_mix(docs, id_col, text_col, source_col, keep_source=True)
-            .where(F.size("passes") > 0).withColumnRenamed("size", "__size"))
-    plan = (plan.withColumn("copy", F.row_number().over(Window.partitionBy(*keys).orderBy("passes")))
-            .select(F.col(id_col).alias("__id"), F.col(source_col).alias("__of"),
-                    F.col("__size").alias("__words"), F.col("copy").alias("__number"), "passes"))
-    marked = docs.withColumn("__size", word_count(text_col)).withColumn("__copy", F.row_number().over(numbered))
-    same = (marked[id_col].eqNullSafe(plan["__id"]) & marked[source_col].eqNullSafe(plan["__of"])
-            & (marked["__size"] == plan["__words"]) & (marked["__copy"] == plan["__number"]))
-    read = marked.join(plan, same).withColumn("__pass", F.explode("passes"))
-    starts = F.split(text_col, f"(?<=[{SPACE}])(?=[^{SPACE}])")
-    leading = F.when(F.col(text_col).rlike(f"^[{SPACE}]"), 1).otherwise(0)
-    cut = F.array_join(F.slice(starts, F.lit(1), (F.col("__pass.words") + leading).cast("int")), "")
-    whole = F.col("__pass.words") == F.col("__size")
-    return (read.withColumn(text_col, F.when(whole, F.col(text_col)).otherwise(cut))
-            .withColumn(chars_col, F.when(whole, F.col(chars_col)).otherwise(F.length(text_col)))
-            .orderBy("__pass.position", id_col).select(*docs.columns))
+    names = docs.columns
+    plain = docs.toDF(*[f"c{k}" for k in range(len(names))])
+    own, text, source = (plain.columns[names.index(c)] for c in (id_col, text_col, source_col))
+    keys = [own, source, "mark"]
+    plan = plan_mix(plain, own, text, source, keep_source=True).where(F.size("passes") > 0)
+    plan = (plan.withColumn("number", F.row_number().over(Window.partitionBy(*keys).orderBy("passes")))
+            .select(*[F.col(c).alias(f"of_{c}") for c in [*keys, "number"]], "size", "passes"))
+    marked = (plain.withColumn("mark", _mark(text))
+              .withColumn("number", F.row_number().over(Window.partitionBy(*keys).orderBy(F.xxhash64(*plain.columns)))))
+    same = F.col("number") == F.col("of_number")
+    for key in keys:
+        same = same & F.col(key).eqNullSafe(F.col(f"of_{key}"))
+    return (marked.join(plan, same).withColumn("pass", F.explode("passes"))
+            .where(2 * F.col("pass.words") > F.col("size"))
+            .orderBy("pass.position", own, "mark").select(*plain.columns).toDF(*names))
 
 
 def plan_mix_job(spark: SparkSession, tables: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 from bisect import bisect_left, bisect_right
 from collections import Counter
+from math import gcd
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from schoolscope.llm.batches import append_columns, as_text
+from schoolscope.llm.batches import append_columns, as_text, refuse_clash
 from schoolscope.llm.running import running_total
 from schoolscope.llm.tokens import encode, vocabulary_path
 from schoolscope.operators.ranking import dense_number
@@ -199,7 +200,8 @@ def pack_pieces(pieces: DataFrame, limit: int = SEQUENCE_TOKENS) -> DataFrame:
     """Append ``sequence_id`` and ``offset`` to pieces with a ``length`` of at most ``limit``.
 
     Each ``block`` fills sequences of its own, numbered after those of the
-    blocks before.  Only the number of pieces of each block and length comes
+    blocks before; sequences filled by one length pattern are spread over their
+    block.  Only the number of pieces of each block and length comes
     to the driver.  Pieces are numbered within these and look up their run of
     the plan by that.
     """
@@ -214,11 +216,11 @@ def pack_pieces(pieces: DataFrame, limit: int = SEQUENCE_TOKENS) -> DataFrame:
             before[length], at = at, at + own[length]
         runs = plan_sequences(own, limit)
         # Numbers in order of block and length: a run covers the numbers from its first entry on.
-        rows += sorted((before[length] + rank, sequences + first, offset) for length, rank, _, first, offset in runs)
-        sequences += max(first + n for _, _, n, first, _ in runs)
-    lows = np.array([r[0] for r in rows], np.int64)
-    firsts = np.array([r[1] for r in rows], np.int64)
-    offsets = np.array([r[2] for r in rows], np.int64)
+        size = max(first + n for _, _, n, first, _ in runs)
+        step = next(k for k in range(int(0.618 * size) + 1, size + 2) if gcd(k, size) == 1)
+        rows += sorted((before[length] + rank, first, offset, sequences, size, step) for length, rank, _, first, offset in runs)
+        sequences += size
+    lows, firsts, offsets, starts, sizes, steps = np.array(rows, np.int64).reshape(-1, 6).T
     order = [F.col(c) for c in dict.fromkeys(["block", "length", *pieces.columns])]
     numbered = dense_number(pieces, order, "number")
     fields = T.StructType([T.StructField("sequence_id", T.LongType()), T.StructField("offset", T.LongType())])
@@ -226,7 +228,9 @@ def pack_pieces(pieces: DataFrame, limit: int = SEQUENCE_TOKENS) -> DataFrame:
     def place(numbers: pa.Array):
         number = numbers.to_numpy() - 1
         run = np.searchsorted(lows, number, side="right") - 1
-        return [pa.array(firsts[run] + number - lows[run]), pa.array(offsets[run])]
+        # Long steps through the block keep sequences of one pattern apart.
+        spread = (firsts[run] + number - lows[run]) * steps[run] % sizes[run]
+        return [pa.array(starts[run] + spread), pa.array(offsets[run])]
 
     return append_columns(numbered, "number", fields, place, pieces.columns)
 
@@ -244,7 +248,10 @@ def pack_documents(docs: DataFrame, vocabulary: str | None = None, limit: int =
     packed within consecutive blocks of it, and sequences follow block by
     block; without it all documents are one block.
     """
+    refuse_clash([id_col], ["piece", "start", "length", "ids", "sequence_id", "offset"])
     spark = docs.sparkSession
+    docs = docs.select(F.col(id_col), F.col(text_col).alias("__text"), *[F.col(c).alias(f"__order{k}") for k, c in enumerate(order)])
+    text_col, order = "__text", tuple(docs.columns[2:])
     path = work_path(spark, f"packing-{uuid.uuid4().hex}")
     (tokenized_pieces(docs, vocabulary, limit, id_col, text_col, order)
      .withColumn("row", F.monotonically_increasing_id()).write.option("compression", "zstd").parquet(path))

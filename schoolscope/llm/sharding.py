@@ -10,6 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from schoolscope.llm.batches import refuse_clash
 from schoolscope.session import parallelism, work_path
 from schoolscope.sources.tables import read_table
 
@@ -120,6 +121,7 @@ def shard_documents(docs: DataFrame, shards: int = SHARDS, id_col: str = "doc_id
     largest shard is as small as whole groups in key order allow; with fewer
     groups than shards some shards stay empty.
     """
+    refuse_clash(docs.columns, ["shard", "slot"])
     spark = docs.sparkSession
     path = work_path(spark, f"shards-{uuid.uuid4().hex}")
     groups = docs.select(group_key(text_col).alias("key"), document_size(text_col).alias("size")).checkpoint()

@@ -237,18 +237,20 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
                          shingle: int = SHINGLE_WORDS, distance: int = MAX_DISTANCE) -> DataFrame:
     """Keep one document of every near-duplicate group: the one with the smallest id.
 
-    All columns are kept.  Rows that repeat the kept id and fingerprint are
-    copies and go too; a group without any id keeps one row.
+    All columns are kept, whatever their names.  Rows that repeat the kept id
+    and fingerprint are copies and go too; a group without any id keeps one row.
     """
     checkpoint_root(docs.sparkSession)
-    hashed = with_fingerprints(docs, text_col, shingle, [id_col]).checkpoint()
-    groups = group_fingerprints(hashed, id_col, distance)
-    kept = (groups.where(F.col("first.node") == F.col("node"))
+    names = docs.columns
+    plain = docs.toDF(*[f"c{k}" for k in range(len(names))])
+    own, text = (plain.columns[names.index(c)] for c in (id_col, text_col))
+    hashed = with_fingerprints(plain, text, shingle, [own]).checkpoint()
+    kept = (group_fingerprints(hashed, own, distance).where(F.col("first.node") == F.col("node"))
             .select(F.col("first.id").alias("kept_id"), F.col("node").alias("kept_print")))
-    marked = with_fingerprints(docs, text_col, shingle)
-    same = (marked[id_col].eqNullSafe(kept["kept_id"])) & (marked["fingerprint"] == kept["kept_print"])
-    return (marked.join(kept, same, "left_semi").dropDuplicates([id_col, "fingerprint"])
-            .select(*docs.columns))
+    marked = with_fingerprints(plain, text, shingle)
+    same = marked[own].eqNullSafe(kept["kept_id"]) & (marked["fingerprint"] == kept["kept_print"])
+    return (marked.join(kept, same, "left_semi").dropDuplicates([own, "fingerprint"])
+            .select(*plain.columns).toDF(*names))
 
 
 def near_duplicates_job(spark: SparkSession, tables: str) -> DataFrame:

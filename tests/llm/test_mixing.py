@@ -63,17 +63,22 @@ def test_positions_follow_the_schedule(spark, documents):
     assert share["c"] == pytest.approx(0.375, abs=0.01)
 
 
-def test_documents_in_training_order(mixed):
+def test_documents_stay_whole(mixed):
+    """Every mixed text equals its source; a source misses its target by half of one document at most."""
     rows, docs = mixed
-    taken = sum(r.taken for r in mixing.plan_mix(docs).collect())
     out = mixing.mix_documents(docs)
     assert out.columns == docs.columns
     found = out.collect()
-    assert sum(len(r.text.split()) for r in found) == taken
-    texts = defaultdict(set)
-    for i, text, _ in rows:
-        texts[i].add(text or "")
-    assert all(any(t.startswith(r.text.rstrip()) for t in texts[r.doc_id]) for r in found)
+    known = {(i, text, source) for i, text, source in rows}
+    assert all((r.doc_id, r.text, r.source) in known for r in found)
+    taken, read, longest = defaultdict(int), defaultdict(int), defaultdict(int)
+    for r in mixing.plan_mix(docs, keep_source=True).collect():
+        taken[r.source] += r.taken
+        longest[r.source] = max(longest[r.source], r["size"])
+    for r in found:
+        read[r.source] += len(r.text.split())
+    assert all(abs(taken[s] - read[s]) <= longest[s] / 2 for s in taken)
+    assert sorted(map(repr, mixing.mix_documents(docs.repartition(3)).collect())) == sorted(map(repr, found))
 
 
 def test_empty_table(documents):

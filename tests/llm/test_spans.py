@@ -97,8 +97,19 @@ def test_strings_near_any_sensitive_word_are_found():
         text = f"{before}{key}' and more"
         assert [text[s.start:s.end] for s in secrets.find_secrets(text)[1]] == [key], before
         assert key not in secrets.mask_text(text)
+    words = b"known report reports annual yearly acknowledge acknowledgement"
     for text in ("a token of acknowledgement", "access tokens changed on 2019-2020.annual.report", f"authors write {key}"):
-        assert secrets.find_secrets(text) == ([], [])
+        assert secrets.find_secrets(text, words) == ([], [])
+
+
+def test_corpus_words_are_not_secrets(documents):
+    """Only the compressor tells a plain word near "token" from a key; both keys are made up for the test."""
+    texts = ["This acknowledgement is long."] * 3 + ["The token acknowledgement came", "The token qXrkTmXwQLpZbtVb came",
+                                                     "Bearer qXrkTmXwLLpZbtVb; password = abcd12345678"]
+    rows = {r.doc_id: r for r in secrets.secret_report(documents(texts)).collect()}
+    assert [rows[i].spans for i in (3, 4, 5)] == ["", "novel:10:26", "novel:7:23,assign:25:48"]
+    assert (rows[5].n_assign, rows[5].n_access, rows[5].n_hex) == (1, 0, 0)
+    assert rows[5].base_sha256 == hashlib.sha256(b"assign:25:48").hexdigest()
 
 
 def test_masking(documents):
