@@ -6,15 +6,20 @@ from schoolscope.operators import (
     approx,
     classifier,
     dashboard,
+    directory,
     enrich,
     entities,
     extract,
     history,
+    kpi_cube,
     models,
+    name_search,
     nearby,
+    phrases,
     positions,
     quality,
     reconcile,
+    repair,
     reviews,
     similarity,
     topics,
@@ -26,6 +31,11 @@ JOBS = {
     "build_school_mart": mart.build_school_mart_job,
     "publish_warehouse": warehouse.publish_warehouse_job,
     "nearby_schools": nearby.nearby_schools_job,
+    "dashboard_kpi_cube": kpi_cube.dashboard_kpi_cube_job,
+    "school_name_search": name_search.school_name_search_job,
+    "telling_phrases": phrases.telling_phrases_job,
+    "repair_review_stage": repair.repair_review_stage_job,
+    "school_directory": directory.school_directory_job,
     "location_dim": models.location_dim_job,
     "school_details_dim": models.school_details_dim_job,
     "school_performance_dim": models.school_performance_dim_job,

@@ -89,6 +89,11 @@ def kpi_figures(rows: DataFrame, groups: list[str] | None = None) -> DataFrame:
         F.max(F.when(score.isNotNull(), F.struct(score.alias("s"), F.col("n").alias("n")))).alias("top"),
         F.sum("rated").alias("rated"), F.sum("below").alias("below"),
         F.sum("above").alias("above"))
+    return figures_from_totals(per_group.withColumn("top", F.col("top.n")), groups)
+
+
+def figures_from_totals(per_group: DataFrame, groups: list[str]) -> DataFrame:
+    """Headline figures from each group's schools, mean, top performers, rated, below and above."""
     rated = F.coalesce(F.col("rated"), F.lit(0)).cast("long")
 
     def share(c):
@@ -98,7 +103,7 @@ def kpi_figures(rows: DataFrame, groups: list[str] | None = None) -> DataFrame:
         *groups,
         F.coalesce(F.col("schools"), F.lit(0)).cast("long").alias("schools"),
         F.bround(F.col("mean"), 0).alias("average_composite"),
-        F.coalesce(F.col("top.n"), F.lit(0)).cast("long").alias("top_performers"),
+        F.coalesce(F.col("top"), F.lit(0)).cast("long").alias("top_performers"),
         rated.alias("rated_count"),
         F.coalesce(F.col("below"), F.lit(0)).cast("long").alias("needing_attention"),
         share("below").alias("needing_attention_pct"),
