@@ -115,20 +115,37 @@ def find_spans(text: Column, kind: Kind) -> Column:
         F.length(g).alias("gap"), F.length(m).alias("size"), kind.valid(m).alias("valid"),
         F.right(g, reach).alias("before"), F.right(m, reach).alias("end")))
     none = F.array().cast(_SPANS)
+    # What the next match needs of those before: where they end, the text there, and the last span if context confirmed it.
+    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("tail"), F.lit(None).cast("int").alias("told_end"), none.alias("spans"))
 
     def add(a: Column, p: Column) -> Column:
-        start = a["at"] + p["gap"]
-        last = F.try_element_at(a["spans"], F.lit(-1))
+        begin = a["at"] + p["gap"]
         before = F.right(F.concat(a["tail"], p["before"]), reach)
-        listed = (F.size(a["spans"]) > 0) & (last["score"] > kind.score) & (start - last["end"] <= CONTEXT_CHARS)
-        told = F.lower(before).rlike(kind.context) | F.coalesce(listed, F.lit(False))
-        span = F.struct(F.lit(kind.name).alias("kind"), start.alias("start"), (start + p["size"]).alias("end"),
+        told = F.lower(before).rlike(kind.context) | F.coalesce(begin - a["told_end"] <= CONTEXT_CHARS, F.lit(False))
+        end = begin + p["size"]
+        span = F.struct(F.lit(kind.name).alias("kind"), begin.alias("start"), end.alias("end"),
                         (F.lit(kind.score) + F.when(told, CONTEXT_GAIN).otherwise(0.0)).alias("score"))
-        return F.struct((start + p["size"]).alias("at"), F.right(F.concat(before, p["end"]), reach).alias("tail"),
+        return F.struct(end.alias("at"), F.right(F.concat(before, p["end"]), reach).alias("tail"),
+                        F.when(p["valid"], F.when(told, end)).otherwise(a["told_end"]).alias("told_end"),
                         F.when(p["valid"], F.concat(a["spans"], F.array(span))).otherwise(a["spans"]).alias("spans"))
 
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("tail"), none.alias("spans"))
-    return F.when(text.rlike(kind.pattern), F.aggregate(parts, start, add, lambda a: a["spans"])).otherwise(none)
+    def add_block(a: Column, block: Column) -> Column:
+        before = F.struct(a["at"].alias("at"), a["tail"].alias("tail"), a["told_end"].alias("told_end"), none.alias("spans"))
+        return F.aggregate(block, before, add, lambda x: F.struct(
+            x["at"].alias("at"), x["tail"].alias("tail"), x["told_end"].alias("told_end"),
+            F.concat(a["spans"], F.array(x["spans"])).alias("spans")))
+
+    first = F.struct(start["at"].alias("at"), start["tail"].alias("tail"), start["told_end"].alias("told_end"),
+                     F.array().cast(f"array<{_SPANS}>").alias("spans"))
+
+    def place_all(parts: Column) -> Column:
+        # Adding to an array copies it, so spans are added to short ones, as many as each has matches.
+        width = F.ceil(F.sqrt(F.size(parts))).cast("int")
+        blocks = F.transform(F.sequence(F.lit(1), F.size(parts), width), lambda i: F.slice(parts, i, width))
+        return F.aggregate(blocks, first, add_block, lambda a: F.flatten(a["spans"]))
+
+    # The array around the parts has them computed once, not for every use.
+    return F.when(text.rlike(kind.pattern), F.get(F.transform(F.array(parts), place_all), F.lit(0))).otherwise(none)
 
 
 def span_list(spans: Column) -> Column:
