@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from schoolscope.llm.batches import append_columns, as_text
 from schoolscope.llm.divergence import TERM_COUNTS, count_batches
 from schoolscope.llm.personal_data import count_kind, span_list
-from schoolscope.session import ship_package
+from schoolscope.session import checkpoint_root, ship_package
 from schoolscope.sources.tables import read_table
 
 #: Words that code and settings files are full of; they prime the compressor, together with the corpus's own words.
@@ -30,6 +30,8 @@ https://www.example.com/path/index.html application/json content-type utf-8 vers
 """
 #: Most frequent words of the corpus that do so, and the shortest of them.
 DICTIONARY_WORDS, LEAST_LETTERS = 4096, 4
+#: Words rarer than one in so many are left out.
+RAREST_SHARE = 50_000
 #: Characters on both sides of a candidate that prime the compressor as well.
 CONTEXT_CHARS = 200
 #: New bytes per character from which a candidate counts as incompressible.
@@ -69,9 +71,13 @@ _FIELDS = T.StructType([T.StructField(name, T.ArrayType(T.StructType([
 def learn_words(docs: DataFrame, text_col: str = "text", words: int = DICTIONARY_WORDS) -> bytes:
     """The corpus's most frequent words as a dictionary for the compressor, the most frequent last."""
     ship_package(docs.sparkSession)
+    checkpoint_root(docs.sparkSession)
     texts = docs.select(F.coalesce(text_col, F.lit("")).alias("text"), F.lit("").alias("lang"), F.lit("").alias("source"))
-    top = (texts.mapInArrow(count_batches, TERM_COUNTS).where(F.length("term") >= LEAST_LETTERS)
-           .groupBy("term").agg(F.sum("count").alias("count")).orderBy(F.desc("count"), "term").limit(words).collect())
+    counts = (texts.mapInArrow(count_batches, TERM_COUNTS).where(F.length("term") >= LEAST_LETTERS)
+              .groupBy("term").agg(F.sum("count").alias("count")).checkpoint())
+    total = counts.agg(F.sum("count")).first()[0] or 0
+    # Words with at least this share of all are few in any corpus, so that is all the driver sees.
+    top = (counts.where(F.col("count") * RAREST_SHARE >= total).orderBy(F.desc("count"), "term").limit(words).collect())
     return " ".join(r["term"] for r in reversed(top)).encode()
 
 
