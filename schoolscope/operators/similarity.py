@@ -3,9 +3,9 @@
 A text's shingles are its runs of 3 consecutive letter tokens.  Each text
 gets ``bands * rows`` MinHash values from one aggregation; texts whose
 values agree on every row of some band become candidate pairs, and each
-candidate's exact Jaccard similarity decides.  With 15 bands of 5 rows a
-pair at similarity 0.8 is a candidate with probability above 0.997, while
-a pair at 0.3 is one with probability under 0.04, so the join never
+candidate's exact Jaccard similarity decides.  With 16 bands of 7 rows a
+pair at similarity 0.8 is a candidate with probability 0.97 and rising above, while
+a pair at 0.3 is one with probability under 0.004, so the join never
 enumerates all pairs of a large bucket of unrelated texts.
 """
 
@@ -18,7 +18,7 @@ from schoolscope.functions import letter_tokens
 from schoolscope.session import checkpoint_root, spread_by
 from schoolscope.sources.tables import read_table
 
-BANDS, ROWS = 15, 5
+BANDS, ROWS = 16, 7
 THRESHOLD = 0.8
 
 
