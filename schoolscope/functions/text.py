@@ -17,11 +17,6 @@ def strip_space(c) -> Column:
     return F.regexp_replace(_col(c), _EDGE_WS, "")
 
 
-def collapse_space(c) -> Column:
-    """Turn white-space runs into one space and strip the ends."""
-    return strip_space(F.regexp_replace(_col(c), rf"(?U){_WS}+", " "))
-
-
 def letter_tokens(c) -> Column:
     """Maximal runs of Unicode letters of the lower-cased text."""
     return F.regexp_extract_all(F.lower(_col(c)), F.lit(LETTER_RUN), 0)

@@ -18,6 +18,7 @@ from schoolscope.operators import (
     phrases,
     positions,
     quality,
+    rating_estimate,
     reconcile,
     repair,
     reviews,
@@ -30,6 +31,7 @@ from schoolscope.sources import city_list, dashboard_csv, stage_files
 JOBS = {
     "build_school_mart": mart.build_school_mart_job,
     "publish_warehouse": warehouse.publish_warehouse_job,
+    "estimate_missing_ratings": rating_estimate.estimate_missing_ratings_job,
     "nearby_schools": nearby.nearby_schools_job,
     "dashboard_kpi_cube": kpi_cube.dashboard_kpi_cube_job,
     "school_name_search": name_search.school_name_search_job,

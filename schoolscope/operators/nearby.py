@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from schoolscope.functions.labels import GRADE_LABELS
 from schoolscope.session import checkpoint_root
-from schoolscope.sources.tables import read_table
+from schoolscope.sources.tables import read_table, union_batches
 
 EARTH_RADIUS_M = 6_371_000
 #: Edges of the search cells as parts of the earth's radius, from about 800 m up to one that holds everything.
@@ -56,7 +56,7 @@ def nearest_by_level(places: DataFrame, k: int) -> DataFrame:
     """
     checkpoint_root(places.sparkSession)
     places = (places.withColumns(dict(zip("xyz", _on_sphere(F.col("lat"), F.col("lon"))))).checkpoint())
-    waiting, found = places, None
+    waiting, found = places, []
     nearest = Window.partitionBy("id", "level").orderBy("distance_m")
     for edge in CELL_SIZES:
         cell = [F.floor(F.col(c) / edge).alias(f"c{c}") for c in "xyz"]
@@ -74,10 +74,10 @@ def nearest_by_level(places: DataFrame, k: int) -> DataFrame:
             done = done.where((F.col("n") >= k) & (F.col("far") + 1 <= sure))
             close = close.join(done.select("id", "level"), ["id", "level"], "left_semi")
             waiting = waiting.join(done.select("id", "level"), ["id", "level"], "left_anti").checkpoint()
-        found = close if found is None else found.unionByName(close)
+        found.append(close)
         if edge < CELL_SIZES[-1] and waiting.isEmpty():
             break
-    return found
+    return union_batches(*found)
 
 
 def nearby_schools(schools: DataFrame, k: int = 5) -> DataFrame:
