@@ -4,6 +4,9 @@ The fact carries a ``review_key`` (name, address and review as exact text,
 polarity rounded to 6 places, NULL equal to NULL).  An increment row is
 appended only when no stored row has its key, so re-running the same
 increment appends nothing; new ids continue above the stored maximum.
+
+The stored fact is bucketed by its key, so an increment is moved to the fact
+and the fact itself, however large, stays where it lies.
 """
 
 from __future__ import annotations
@@ -14,8 +17,9 @@ from pyspark.sql import functions as F
 from schoolscope.functions import review_key, school_id
 from schoolscope.operators.models import FACT_ORDER, reviews_fact
 from schoolscope.operators.ranking import dense_number
+from schoolscope.session import shuffle_partitions
 from schoolscope.sources.stage_files import loaded_body_rows
-from schoolscope.sources.tables import adopt_table, append_table, overwrite_table, read_table
+from schoolscope.sources.tables import adopt_table, append_bucketed, overwrite_bucketed, read_table
 
 KEYED_FACT_COLUMNS = ["review_id", "review_key", *FACT_ORDER]
 
@@ -33,7 +37,7 @@ def new_fact_rows(fact: DataFrame, increment: DataFrame) -> DataFrame:
     """
     keyed = (increment.withColumn("school_id", school_id()).withColumn("review_key", review_key())
              .select("review_key", *FACT_ORDER))
-    fresh = keyed.join(fact.select("review_key").distinct(), "review_key", "left_anti")
+    fresh = keyed.join(fact.select("review_key"), "review_key", "left_anti")
     top = fact.agg(F.coalesce(F.max("review_id"), F.lit(0)).alias("m")).first()["m"]
     numbered = dense_number(fresh, [F.col("review_key").asc()], "review_id")
     return numbered.withColumn("review_id", F.col("review_id") + F.lit(top)).select(*KEYED_FACT_COLUMNS)
@@ -43,14 +47,15 @@ def append_increment(spark: SparkSession, increment: DataFrame, fact_table: str)
     """Append the new rows to the stored fact and return exactly those rows."""
     fact = spark.table(fact_table)
     top = fact.agg(F.coalesce(F.max("review_id"), F.lit(0)).alias("m")).first()["m"]
-    append_table(new_fact_rows(fact, increment), fact_table)
+    append_bucketed(new_fact_rows(fact, increment), fact_table, "review_key")
     return spark.table(fact_table).where(F.col("review_id") > top)
 
 
 def rebuild_keyed_fact(spark: SparkSession, tables: str,
-                       fact_table: str = "fact.reviews_fact_keyed") -> None:
-    """Replace the stored fact by the staged reviews."""
-    overwrite_table(keyed_fact(read_table(spark, tables, "staged_reviews")), fact_table)
+                       fact_table: str = "fact.reviews_fact_keyed", buckets: int | None = None) -> None:
+    """Replace the stored fact by the staged reviews, in as many buckets as a shuffle has partitions by default."""
+    overwrite_bucketed(keyed_fact(read_table(spark, tables, "staged_reviews")), fact_table, "review_key",
+                       buckets or shuffle_partitions(spark))
 
 
 def incremental_reviews_fact_job(spark: SparkSession, tables: str,
