@@ -20,13 +20,14 @@ SLICE_BYTES = 2**22
 def slices(batch: pa.RecordBatch, column: int = 0) -> Iterator[pa.RecordBatch]:
     """Parts of a batch that hold at most ``SLICE_BYTES`` of text, so memory does not grow with its rows.
 
-    The text is the column itself or the first field of a structure; batches
+    The text (or its encoded form) is the column itself or the first field of a structure; batches
     without text stay whole.
     """
     texts = batch.column(column)
     if pa.types.is_struct(texts.type):
         texts = texts.field(0)
-    if not (pa.types.is_string(texts.type) or pa.types.is_large_string(texts.type)):
+    if not any(test(texts.type) for test in (pa.types.is_string, pa.types.is_large_string, pa.types.is_binary,
+                                             pa.types.is_large_binary)):
         yield batch
         return
     ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64)

@@ -6,11 +6,13 @@ import os
 import uuid
 from collections import Counter
 from collections.abc import Iterator
+from itertools import repeat
 from typing import NamedTuple
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,16 +26,16 @@ END = b"\n"
 #: Added to every count.
 SMOOTHING = 0.1
 STATES = 8
-#: Words with an output probability of their own.  Rarer words share one per ending.
+#: Words whose probabilities are sent to every task.  Those of all others are joined to the texts.
 OWN_WORDS = 2**17
+#: Classes of rarer words; until the last training step they share the states of their ending.
 ENDINGS = 2**10
-#: Documents on which the first parameters are found, and steps there.
-START_DOCUMENTS = 1500
-START_ROUNDS = 12
-#: Baum-Welch steps over all training documents.
-ROUNDS = 2
-#: Weight, in words, of the corpus-wide distribution in each state's outputs.
-PRIOR_WORDS = 100.0
+#: The first training steps each see another of this many parts of the documents.
+PARTS = 8
+#: Weight of the corpus-wide distribution in each state's outputs: so many words for each output.
+PRIOR_WORDS = 0.05
+#: Expected counts are summed in whole parts of this size.
+UNIT = 1024
 #: Words whose state probabilities are held in memory at a time; a longer text is held alone.
 BATCH_WORDS = 300_000
 #: Different words counted before a task passes its counts on.
@@ -72,30 +74,23 @@ def count_words(docs: DataFrame, text_col: str = "text") -> DataFrame:
             .groupBy("word").agg(F.sum("count").alias("count")))
 
 
-class Symbols(dict):
-    """The symbol of each word: frequent words have their own, all others that of their ending."""
-
-    def __init__(self, own: dict[bytes, int]) -> None:
-        super().__init__(own)
-        self.first = len(own)
-
-    def __missing__(self, word: bytes) -> int:
-        return self.first + crc32(word[-3:]) % ENDINGS
-
-    def __reduce__(self) -> tuple:
-        return Symbols, (dict(self),)
-
-
 class Vocabulary(NamedTuple):
-    """Symbols that states put out, and what their counts are taken from."""
+    """The most frequent words of the training texts: a number for each, and its count."""
+
+    numbers: dict[bytes, int]
+    counts: np.ndarray
 
-    own: Symbols
-    own_counts: np.ndarray
-    train_tokens: int
-    different: int
+    def encode(self, text: bytes) -> tuple[np.ndarray, list[bytes]]:
+        """A number for each word of a text, and its different rarer words.
 
-    def symbols(self, words: list[bytes]) -> np.ndarray:
-        return np.fromiter(map(self.own.__getitem__, words), np.int32, len(words))
+        Rarer words are numbered within the text, after all frequent ones.
+        """
+        words, first = words_of(text), len(self.numbers)
+        found = np.fromiter(map(self.numbers.get, words, repeat(-1)), np.int32, len(words))
+        rare: dict[bytes, int] = {}
+        for i in np.flatnonzero(found < 0).tolist():
+            found[i] = first + rare.setdefault(words[i], len(rare))
+        return found, list(rare)
 
 
 class Model(NamedTuple):
@@ -184,56 +179,126 @@ def run_model(model: Model, texts: list[np.ndarray], learn: bool) -> Counts:
 
 def fitted(start: np.ndarray, moves: np.ndarray, outputs: np.ndarray, overall: np.ndarray) -> Model:
     """The most likely parameters for the expected counts, with some weight on ``overall`` outputs."""
-    outputs = outputs + PRIOR_WORDS * overall[:, None]
+    outputs = outputs + PRIOR_WORDS * len(overall) * overall[:, None]
     start, moves = start + 1, moves + 1
     return Model(start / start.sum(), moves / moves.sum(1, keepdims=True), outputs / outputs.sum(0))
 
 
-def first_model(texts: list[np.ndarray], overall: np.ndarray, states: int = STATES) -> Model:
-    """Parameters from a few documents, starting with states that differ at random and tend to stay."""
-    noise = np.random.default_rng(1).gamma(1.0, size=(len(overall), states))
-    model = fitted(np.zeros(states), 50.0 * np.eye(states), 1e6 * overall[:, None] * noise, overall)
-    for _ in range(START_ROUNDS):
-        model = fitted(*run_model(model, texts, True)[:3], overall)
-    return model
+def _numbered(symbols: pa.Array, rare: np.ndarray, first: int) -> list[np.ndarray]:
+    """Texts of a batch as numbers, with its rarer words numbered through; ``rare`` counts those of each text."""
+    before = np.cumsum(rare) - rare
+    texts = [np.frombuffer(x, np.int32) for x in symbols.to_pylist()]
+    return [np.where(t < first, t, t + shift) for t, shift in zip(texts, before.astype(np.int32))]
+
+
+def _ending(word: bytes) -> int:
+    return crc32(word[-3:]) % ENDINGS
+
 
+def expected_counts(encoded: DataFrame, model: Model, frequent: int, each_word: bool) -> DataFrame:
+    """Expected starts, moves and outputs under a model, summed over all texts.
 
-def improve(docs: DataFrame, text_col: str, vocabulary, model: Model, overall: np.ndarray) -> Model:
-    """One Baum-Welch step: tasks count, Spark adds the counts up for each symbol."""
-    spark, states = docs.sparkSession, len(model.start)
+    Rows are outputs of the frequent words, then of the endings, moves and
+    starts; with ``each_word`` a rarer word has a row of its own (``word``,
+    without ``row``) instead of adding to its ending.  ``n`` counts the
+    occurrences of such a word.  Sums are in whole ``UNIT`` parts, so they do
+    not depend on the order in which Spark adds them.
+    """
+    spark, states = encoded.sparkSession, len(model.start)
     sent = spark.sparkContext.broadcast(model)
-    columns = [f"s{k}" for k in range(states)]
+    names = ["row", "word", "n", *[f"s{k}" for k in range(states)]]
+
+    def batch_of(rows: np.ndarray | None, words: list | None, n: np.ndarray, sums: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays(
+            [pa.nulls(len(n), pa.int64()) if rows is None else pa.array(rows, pa.int64()),
+             pa.nulls(len(n), pa.binary()) if words is None else pa.array(words, pa.binary()), pa.array(n, pa.int64()),
+             *[pa.array(np.rint(sums[:, k] * UNIT).astype(np.int64)) for k in range(states)]], names)
 
     def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = None
+        start, moves, outputs = sent.value
+        total = np.zeros((len(outputs) + states + 1, states))
         for batch in (part for whole in batches for part in slices(whole)):
-            texts = [vocabulary.value.symbols(words_of(t)) for t in as_bytes(batch.column(0))]
-            found = run_model(sent.value, texts, True)
-            if sums is None:
-                sums = found
-            else:
-                for total, new in zip(sums[:3], found[:3]):
-                    total += new
-        if sums is not None:
-            # Moves and starts follow the symbols as further rows.
-            rows = np.vstack([sums.outputs, sums.moves, sums.start])
-            used = np.flatnonzero(rows.any(1))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(used), *[pa.array(rows[used, k]) for k in range(states)]], ["row", *columns])
-
-    schema = "row long, " + ", ".join(f"{c} double" for c in columns)
-    added = (docs.select(text_col).mapInArrow(expect, schema)
-             .groupBy("row").agg(*[F.sum(c).alias(c) for c in columns]).toArrow())
-    rows = np.zeros((len(model.outputs) + states + 1, states))
-    rows[added.column("row").to_numpy()] = np.column_stack([added.column(c).to_numpy() for c in columns])
-    sent.destroy()
-    return fitted(rows[-1], rows[-states - 1:-1], rows[:-states - 1], overall)
-
+            lists = batch.column(1)
+            rare = lists.flatten().to_pylist()
+            texts = _numbered(batch.column(0), lists.value_lengths().to_numpy(), frequent)
+            endings = frequent + np.fromiter(map(_ending, rare), np.int64, len(rare))
+            found = run_model(Model(start, moves, np.concatenate([outputs[:frequent], outputs[endings]])), texts, True)
+            total[:frequent] += found.outputs[:frequent]
+            total[-states - 1:-1] += found.moves
+            total[-1] += found.start
+            own = found.outputs[frequent:]
+            if each_word and rare:
+                # Each occurrence is in some state, so a word's row adds up to its occurrences.
+                yield batch_of(None, rare, np.rint(own.sum(1)), own)
+            elif rare:
+                np.add.at(total, endings, own)
+        used = np.flatnonzero(total.any(1))
+        yield batch_of(used, None, np.zeros(len(used)), total[used])
+
+    schema = "row long, word binary, " + ", ".join(f"{c} long" for c in names[2:])
+    return (encoded.select("symbols", "rare").mapInArrow(expect, schema)
+            .groupBy("row", "word").agg(*[F.sum(c).alias(c) for c in names[2:]]))
+
+
+def _matrix(rows: pa.Table, key: str, size: int, states: int) -> np.ndarray:
+    """Summed counts of numbered rows as one array."""
+    sums = np.zeros((size, states))
+    if rows.num_rows:
+        sums[rows.column(key).to_numpy()] = np.column_stack(
+            [rows.column(f"s{k}").to_numpy() for k in range(states)]) / UNIT
+    return sums
+
+
+def train(encoded: DataFrame, overall: np.ndarray, frequent: int, folder: str,
+          states: int = STATES) -> tuple[Model, np.ndarray, DataFrame]:
+    """Baum-Welch over all training documents: one step on each part of them, then one on all.
+
+    States differ at random at first.  The last step also counts every rarer
+    word by itself.  Returns the model, each ending's expected counts by state
+    and the rarer words: ``word``, ``n`` and ``weights``, its count by state
+    relative to the ending's.
+    """
+    spark, size = encoded.sparkSession, len(overall) + states + 1
+    noise = np.random.default_rng(1).gamma(1.0, size=(len(overall), states))
+    model = fitted(np.zeros(states), 50.0 * np.eye(states), 1e6 * overall[:, None] * noise, overall)
 
-_SCORED = T.StructType([
-    T.StructField("n_tokens", T.LongType()), T.StructField("own_known", T.LongType()),
-    T.StructField("own_base", T.DoubleType()), T.StructField("states", T.DoubleType()),
-    T.StructField("rare", T.ArrayType(T.BinaryType()))])
+    def improved(rows: np.ndarray) -> Model:
+        return fitted(rows[-1], rows[-states - 1:-1], rows[:-states - 1], overall)
+
+    for part in range(PARTS):
+        found = expected_counts(encoded.where(F.col("part") == part), model, frequent, False).toArrow()
+        if found.num_rows:
+            model = improved(_matrix(found, "row", size, states))
+    expected_counts(encoded.where(F.col("part") >= 0), model, frequent, True).write.parquet(
+        os.path.join(folder, "learned"))
+    learned = spark.read.parquet(os.path.join(folder, "learned"))
+    names = [f"s{k}" for k in range(states)]
+    rare = learned.where("word IS NOT NULL").withColumn("ending", ending_of("word"))
+    by_ending = _matrix(rare.groupBy("ending").agg(*[F.sum(c).alias(c) for c in names]).toArrow(), "ending", ENDINGS, states)
+    rows = _matrix(learned.where("word IS NULL").toArrow(), "row", size, states)
+    rows[frequent:frequent + ENDINGS] = by_ending
+    # A word seen n times keeps n parts of its own states against one part of its ending's.
+    usual = (by_ending + 1 / states) / (by_ending.sum(1, keepdims=True) + 1)
+    usual_rows = spark.createDataFrame([(e, u.tolist()) for e, u in enumerate(usual)], "ending int, usual array<double>")
+    weights = [((F.col(c) / UNIT / F.get("usual", F.lit(k)) + 1) / (F.col("n") + 1) * (F.col("n") + SMOOTHING)).cast("float")
+               for k, c in enumerate(names)]
+    (rare.join(F.broadcast(usual_rows), "ending").select("word", "n", "ending", F.array(*weights).alias("weights"))
+     .write.parquet(os.path.join(folder, "rare")))
+    words = spark.read.parquet(os.path.join(folder, "rare"))
+    totals = np.full((ENDINGS, states), SMOOTHING)
+    sums = [F.sum(F.get("weights", F.lit(k)).cast("double")).alias(c) for k, c in enumerate(names)]
+    for r in words.groupBy("ending").agg(*sums).collect():
+        totals[r["ending"]] += r[1:]
+    return improved(rows), totals, words.drop("ending")
+
+
+def ending_of(word: str) -> Column:
+    """The number of a word's ending, its last three bytes."""
+    last = F.when(F.length(word) > 3, F.substring(word, -3, 3)).otherwise(F.col(word))
+    return (F.crc32(last) % ENDINGS).cast("int")
+
+
+_ENCODED = T.StructType([T.StructField("symbols", T.BinaryType()), T.StructField("rare", T.ArrayType(T.BinaryType()))])
 
 
 def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -245,64 +310,73 @@ def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     NULL and empty texts are one end token.  Rows with the same id are scored
     each; without training documents all words count as unknown.
 
-    A state puts out a frequent word or the ending of a rarer one; a rarer
-    word's share of its ending follows from its count.  The counts of rarer
-    words are joined to the texts, so the vocabulary may grow without bound.
+    Every word of the training texts has its own probability in each state.
+    Those of the most frequent words are sent to all tasks, those of all
+    others joined to the texts, so the vocabulary may grow without bound.
     """
     spark = docs.sparkSession
-    narrow = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), is_held_out(id_col).alias("held_out"))
-    training = narrow.where(~F.col("held_out"))
+    part = F.when(is_held_out(id_col), -1).otherwise(F.pmod(F.xxhash64(id_col, text_col), F.lit(PARTS))).cast("int")
+    narrow = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), part.alias("part"))
     folder = work_path(spark, f"language-model-{uuid.uuid4().hex}")
-    count_words(training).write.parquet(os.path.join(folder, "words"))
+    count_words(narrow.where("part >= 0")).write.parquet(os.path.join(folder, "words"))
     counted = spark.read.parquet(os.path.join(folder, "words"))
-    tokens, different = counted.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("word")).first()
-    frequent = (counted.orderBy((F.col("word") == F.lit(END)).desc(), F.col("count").desc(), "word")
-                .limit(OWN_WORDS).toArrow())
-    own = Symbols({w: i for i, w in enumerate(frequent.column("word").to_pylist())})
-    vocabulary = Vocabulary(own, frequent.column("count").to_numpy(), tokens, different)
+    top = (counted.orderBy(F.col("count").desc(), "word").limit(OWN_WORDS).toArrow())
+    vocabulary = Vocabulary({w: i for i, w in enumerate(top.column("word").to_pylist())}, top.column("count").to_numpy())
+    frequent = len(vocabulary.numbers)
+
+    # What is left for each ending, with room for one unknown word.
+    masses, tokens, different = np.full(ENDINGS, SMOOTHING), 0, 0
+    for r in counted.groupBy(ending_of("word").alias("e")).agg(F.sum("count").alias("n"), F.count("word").alias("words")).collect():
+        masses[r["e"]] += r["n"] + SMOOTHING * r["words"]
+        tokens, different = tokens + r["n"], different + r["words"]
+    np.subtract.at(masses, [_ending(w) for w in vocabulary.numbers], vocabulary.counts + SMOOTHING)
+    overall = np.concatenate([vocabulary.counts + SMOOTHING, np.maximum(masses, SMOOTHING)])
+
     sent = spark.sparkContext.broadcast(vocabulary)
 
-    # Rarer words by ending, with room for one unknown word each.
-    ending = F.crc32(F.when(F.length("word") > 3, F.substring("word", -3, 3)).otherwise(F.col("word"))) % ENDINGS
-    rarer = counted.join(spark.createDataFrame(frequent.select(["word"])), "word", "left_anti")
-    masses = np.full(ENDINGS, SMOOTHING)
-    for r in rarer.groupBy(ending.alias("e")).agg(F.sum(F.col("count") + SMOOTHING).alias("mass")).collect():
-        masses[r["e"]] += r["mass"]
-    overall = np.concatenate([vocabulary.own_counts + SMOOTHING, masses])
-    overall /= overall.sum()
-
-    sample = training.select("text").sample(min(1.0, START_DOCUMENTS / max(1, training.count())), seed=5).toArrow()
-    model = first_model([vocabulary.symbols(words_of(t)) for t in as_bytes(sample.column("text").combine_chunks())],
-                        overall)
-    for _ in range(ROUNDS):
-        model = improve(training, "text", sent, model, overall)
-    trained = spark.sparkContext.broadcast(model)
+    def encode(texts: pa.Array):
+        found = [sent.value.encode(t) for t in as_bytes(texts)]
+        return [[symbols.tobytes() for symbols, _ in found], [rare for _, rare in found]]
+
+    (append_columns(narrow, "text", _ENCODED, encode, ["id", "part"]).withColumn("text_no", F.monotonically_increasing_id())
+     .write.partitionBy("part").parquet(os.path.join(folder, "encoded")))
+    encoded = spark.read.schema("id " + narrow.schema["id"].dataType.simpleString()
+                                + ", symbols binary, rare array<binary>, text_no long, part int").parquet(
+        os.path.join(folder, "encoded"))
+    model, totals, words = train(encoded, overall / overall.sum(), frequent, folder)
+
+    unknown = F.array(*[F.lit(SMOOTHING).cast("float")] * len(model.start))
+    rare = (encoded.select("text_no", F.posexplode("rare").alias("place", "word")).join(words, "word", "left")
+            .groupBy("text_no").agg(F.sort_array(F.collect_list(F.struct(
+                "place", ending_of("word").alias("ending"), F.coalesce("n", F.lit(0)).alias("n"),
+                F.coalesce("weights", unknown).alias("weights")))).alias("words")))
+    trained = spark.sparkContext.broadcast((model, totals, vocabulary.counts))
     whole = tokens + SMOOTHING * (different + 1)
-    own_logs = np.log10((vocabulary.own_counts + SMOOTHING) / whole)
-
-    def score(texts: pa.Array):
-        words = [words_of(t) for t in as_bytes(texts)]
-        symbols = [sent.value.symbols(w) for w in words]
-        known = [s[s < len(own_logs)] for s in symbols]
-        return [[len(w) for w in words], [len(k) for k in known], [float(own_logs[k].sum()) for k in known],
-                pa.array(run_model(trained.value, symbols, False).scores),
-                [[w[i] for i in np.flatnonzero(s >= len(own_logs)).tolist()] for w, s in zip(words, symbols)]]
-
-    (append_columns(narrow, "text", _SCORED, score, ["id", "held_out"])
-     .withColumn("row", F.monotonically_increasing_id()).write.parquet(os.path.join(folder, "scored")))
-    scored = spark.read.parquet(os.path.join(folder, "scored"))
-    mass = F.element_at(F.array(*[F.lit(float(m)) for m in masses]), (ending + 1).cast("int"))
-    count = F.coalesce("count", F.lit(0)) + SMOOTHING
-    rare = (scored.select("row", F.explode("rare").alias("word")).join(counted, "word", "left")
-            .groupBy("row").agg(F.count("count").alias("rare_known"), F.sum(F.log10(count / whole)).alias("rare_base"),
-                                F.sum(F.log10(count / mass)).alias("share")))
-    none = F.lit(0)
-    return scored.join(rare, "row", "left").select(
-        F.col("id").alias(id_col), "held_out", "n_tokens",
-        (F.col("own_known") + F.coalesce("rare_known", none)).alias("n_known"),
-        F.lit(tokens).cast("long").alias("train_tokens"),
-        (F.col("own_base") + F.coalesce("rare_base", none)).alias("base_score"),
-        (F.col("states") + F.coalesce("share", none)).alias("score"))
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        (start, moves, outputs), totals, counts = trained.value
+        for batch in (part for found in batches for part in slices(found)):
+            lists = batch.column(1)
+            found = lists.flatten()
+            endings, n = (found.field(c).to_numpy(zero_copy_only=False) for c in ("ending", "n"))
+            weights = found.field("weights").flatten().to_numpy().reshape(-1, len(start))
+            texts = _numbered(batch.column(0), pc.fill_null(lists.value_lengths(), 0).to_numpy(), frequent)
+            own = outputs[frequent + endings] * weights / totals[endings]
+            scores = run_model(Model(start, moves, np.concatenate([outputs[:frequent], own])), texts, False).scores
+            seen = np.concatenate([counts, n])
+            logs = np.log10((seen + SMOOTHING) / whole)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(2), batch.column(3), pa.array([len(t) for t in texts], pa.int64()),
+                 pa.array([int((seen[t] > 0).sum()) for t in texts], pa.int64()), pa.array([tokens] * len(texts), pa.int64()),
+                 pa.array([float(logs[t].sum()) for t in texts]), pa.array(scores)],
+                ["id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
+
+    schema = T.StructType([
+        T.StructField("id", narrow.schema["id"].dataType), T.StructField("held_out", T.BooleanType()),
+        *[T.StructField(c, T.LongType()) for c in ("n_tokens", "n_known", "train_tokens")],
+        *[T.StructField(c, T.DoubleType()) for c in ("base_score", "score")]])
+    return (encoded.join(rare, "text_no", "left").select("symbols", "words", "id", (F.col("part") < 0).alias("held_out"))
+            .mapInArrow(score, schema).withColumnRenamed("id", id_col))
 
 
 def score_documents_job(spark: SparkSession, tables: str) -> DataFrame:

@@ -57,5 +57,29 @@ def test_scores(documents, monkeypatch):
     assert all(r.score < 0 for r in found)
 
 
+def test_rarer_words_have_states_of_their_own(documents, monkeypatch):
+    """Two made-up languages whose words share their endings: only the words themselves tell them apart."""
+    rng = random.Random(5)
+    words = [[f"{x}{i:02d}end" for i in range(40)] for x in "pq"]
+    rows = [(i, " ".join(rng.choice(words[i % 2]) for _ in range(60))) for i in range(600)]
+    scores = []
+    for limit in (1, 1000):
+        monkeypatch.setattr(lm, "OWN_WORDS", limit)
+        found = [r for r in lm.score_documents(documents(rows)).collect() if r.held_out]
+        scores.append(sum(r.score for r in found) / sum(r.base_score for r in found))
+    assert scores[1] < 0.9
+    assert scores[0] < 1.01
+
+
+def test_probabilities_of_all_words_add_up(documents, monkeypatch):
+    """One-word texts made up for the test: all possible ones together have at most probability one."""
+    monkeypatch.setattr(lm, "OWN_WORDS", 5)
+    rng = random.Random(6)
+    words = [f"w{i}" for i in range(30)]
+    rows = [(i, " ".join(rng.choices(words, range(1, 31), k=rng.randint(0, 3)))) for i in range(300)]
+    found = lm.score_documents(documents(rows + [(1000 + i, w) for i, w in enumerate(["", *words])])).collect()
+    assert 0.2 < sum(10**r.score for r in found if r.doc_id >= 1000) <= 1
+
+
 def test_empty_table(documents):
     assert lm.score_documents(documents([])).collect() == []
