@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -15,12 +14,12 @@ from schoolscope.sources.tables import read_table
 
 TOP = 5
 #: Vectors in a candidate block and in a query block.
-CANDIDATES = 8192
+CANDIDATES = 32768
 QUERIES = 512
 #: Dimensions that are added up before candidates are bounded again.
 DIMENSIONS = 8
 
-_BLOCK = "ids binary, vectors binary, width int"
+_BLOCK = "ids binary, vectors binary, width int, kind string"
 
 
 def quantize(vector: str | Column) -> Column:
@@ -41,10 +40,10 @@ def _blocks(vectors: DataFrame, rows: int) -> DataFrame:
             matrix = np.zeros((max(1, sizes.max()), part.num_rows), np.int64)
             owner = np.repeat(np.arange(part.num_rows), sizes)
             matrix[np.arange(len(values)) - np.repeat(np.cumsum(sizes) - sizes, sizes), owner] = values
-            ids = part.column("id").to_numpy().astype(np.int64)
+            ids, kind = part.column("id").to_numpy().astype(np.int64), _narrowest(matrix)
             return pa.RecordBatch.from_arrays(
-                [pa.array([ids.tobytes()]), pa.array([matrix.tobytes()]), pa.array([part.num_rows], pa.int32())],
-                ["ids", "vectors", "width"])
+                [pa.array([ids.tobytes()]), pa.array([matrix.astype(kind).tobytes()]),
+                 pa.array([part.num_rows], pa.int32()), pa.array([kind])], ["ids", "vectors", "width", "kind"])
 
         held: list[pa.RecordBatch] = []
         for batch in batches:
@@ -59,8 +58,14 @@ def _blocks(vectors: DataFrame, rows: int) -> DataFrame:
     return vectors.select("id", "vector").mapInArrow(pack, _BLOCK)
 
 
-def _unpack(ids: bytes, vectors: bytes, width: int) -> tuple[np.ndarray, np.ndarray]:
-    return np.frombuffer(ids, np.int64), np.frombuffer(vectors, np.int64).reshape(-1, width)
+def _narrowest(matrix: np.ndarray) -> str:
+    """The smallest kind of integer that holds all values."""
+    return next(k for k in ("int16", "int32", "int64")
+                if np.iinfo(k).min <= matrix.min() and matrix.max() <= np.iinfo(k).max)
+
+
+def _unpack(ids: bytes, vectors: bytes, width: int, kind: str) -> tuple[np.ndarray, np.ndarray]:
+    return np.frombuffer(ids, np.int64), np.frombuffer(vectors, kind).reshape(-1, width).astype(np.int64)
 
 
 def _exact(*blocks: np.ndarray) -> type:
@@ -120,29 +125,38 @@ def top_vectors(vectors: DataFrame, queries: DataFrame, top: int = TOP) -> DataF
     query are answered once; repeated vectors count each.  Returns
     ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
-    Every block of queries meets every block of vectors.  A pair of blocks
-    gives ``top`` rows for each query, so only those are shuffled.
+    A task holds one large block of vectors while all blocks of queries, which
+    are the smaller table, pass by.  A pair of blocks gives ``top`` rows for
+    each query, so only those are shuffled again.
     """
     spark = vectors.sparkSession
     checkpoint_root(spark)
     ship_package(spark)
+    held = _blocks(vectors, CANDIDATES).withColumn("block", F.monotonically_increasing_id()).checkpoint()
+    # One number for each block of vectors.
+    numbers = [(r["block"], i) for i, r in enumerate(held.select("block").collect())]
+    tasks = max(1, len(numbers))
+    places = spark.createDataFrame(numbers, "block long, place int")
     asked = (_blocks(queries.dropDuplicates(["id"]), QUERIES)
-             .withColumn("block", F.monotonically_increasing_id()).checkpoint())
-    numbers = asked.agg(F.collect_list("block").alias("blocks"))
-    names = {"ids": "query_ids", "vectors": "queries", "width": "query_width"}
-    pairs = (_blocks(vectors, CANDIDATES).join(F.broadcast(numbers))
-             .withColumn("block", F.explode("blocks")).drop("blocks")
-             .join(asked.withColumnsRenamed(names), "block"))
-
-    def search(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            for r in frame.itertuples():
-                found = search_block(*_unpack(r.query_ids, r.queries, r.query_width),
-                                     *_unpack(r.ids, r.vectors, r.width), top)
-                rows = [(q, i, s) for q, ids, scores in found for i, s in zip(ids.tolist(), scores.tolist())]
-                yield pd.DataFrame(rows, columns=["query_id", "vec_id", "score"])
-
-    found = pairs.mapInPandas(search, "query_id long, vec_id long, score long")
+             .withColumns({"place": F.explode(F.sequence(F.lit(0), F.lit(tasks - 1))), "query": F.lit(True)}))
+    meeting = (held.join(F.broadcast(places), "block").drop("block").withColumn("query", F.lit(False))
+               .unionByName(asked).repartitionById(tasks, "place").sortWithinPartitions("query"))
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block = None
+        for r in (row for batch in batches for i in range(batch.num_rows) for row in batch.slice(i, 1).to_pylist()):
+            unpacked = _unpack(r["ids"], r["vectors"], r["width"], r["kind"])
+            if not r["query"]:
+                block = unpacked
+            elif block:
+                found = list(search_block(*unpacked, *block, top))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.repeat([q for q, _, _ in found], [len(ids) for _, ids, _ in found]), pa.int64()),
+                     pa.array(np.concatenate([ids for _, ids, _ in found]), pa.int64()),
+                     pa.array(np.concatenate([scores for _, _, scores in found]), pa.int64())],
+                    ["query_id", "vec_id", "score"])
+
+    found = meeting.mapInArrow(search, "query_id long, vec_id long, score long")
     best = Window.partitionBy("query_id").orderBy(F.col("score").desc(), "vec_id")
     return (found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top)
             .select("query_id", "rank", "vec_id", "score"))
