@@ -37,6 +37,14 @@ def test_close_texts_equal_all_pairs(spark):
     assert len(found) == len(expected) and set(found) == expected
 
 
+def test_parts_are_not_broadcast(spark):
+    """A query has dozens of parts, so tables that look small must not be collected on the driver."""
+    frames = [spark.range(1000).selectExpr(f"concat(id, ' street') AS {name}") for name in ("query", "text")]
+    found = fuzzy_places.close_texts(*frames)
+    assert found.count() == 1000
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_best_place_wins(spark):
     places = spark.createDataFrame([(4, " 12 Oak Street ", 1.0, 1.0, 0.5), (3, "12 OAK STREET", 2.0, 2.0, 0.5), (2, "12 oak street", 3.0, 3.0, 0.1),
                                     (1, "12 oak stret", 4.0, 4.0, 0.1), (5, "13 oak street", 5.0, 5.0, 0.9)],
