@@ -4,6 +4,7 @@ import math
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from schoolscope.operators import nearby
 from schoolscope.sources.tables import read_table
@@ -62,3 +63,18 @@ def test_stored_schools_equal_all_pairs(spark):
     found = [tuple(r) for r in nearby.nearby_schools(schools).collect()]
     assert found and set(found) == slow_nearby([tuple(r) for r in schools.collect()], 5)
     assert nearby.nearby_schools(schools.limit(0)).count() == 0
+
+
+def test_crowded_city_compares_few_pairs(spark, monkeypatch):
+    """Schools made up for the test: 1,500 in one square kilometre meet only their surroundings."""
+    rng = random.Random(3)
+    rows = [(f"s{i}", "street", 37.7 + rng.random() / 110, -122.4 + rng.random() / 90, None, False, False, True, False) for i in range(1500)]
+    compared = spark.sparkContext.accumulator(0)
+    measure = nearby.distance_m
+
+    def counted(*at):
+        seen = F.udf(lambda x: compared.add(1) or x, "double")
+        return measure(seen(at[0]), *at[1:])
+    monkeypatch.setattr(nearby, "distance_m", counted)
+    assert nearby.nearby_schools(spark.createDataFrame(rows, COLUMNS)).count() >= 7500
+    assert compared.value < 300 * len(rows)
