@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -34,6 +35,11 @@ SUMMARY_FIELDS = {"cards": T.LongType(), "unnamed_cards": T.LongType(), "has_nex
 REVIEW_SCHEMA = "url string, review_link string, position int, review_text string"
 
 
+def _rows(batch: pa.RecordBatch, *columns: str) -> Iterator[tuple]:
+    """The rows of a batch one at a time, so that only one page is held beside the batch itself."""
+    return zip(*((value.as_py() for value in batch.column(c)) for c in columns))
+
+
 def from_latest_fetch(parsed: DataFrame, pages: DataFrame) -> DataFrame:
     """Keep the rows parsed from each address's latest fetch (ties: larger page id).
 
@@ -53,8 +59,7 @@ _CARD_ROW = pa.schema([pa.field(f, pa.list_(pa.string()) if f == "school_types"
 def _cards_batches(batches):
     for batch in batches:
         cols = {name: [] for name in _CARD_ROW.names}
-        for pid, url, city, page in zip(*(batch.column(c).to_pylist()
-                                          for c in ("page_id", "url", "city", "html"))):
+        for pid, url, city, page in _rows(batch, "page_id", "url", "city", "html"):
             for card in html.listing_cards(page, url):
                 for f in CARD_FIELDS + ["error"]:
                     cols[f].append(card[f])
@@ -91,8 +96,7 @@ def collect_school_listings(pages: DataFrame, batch_id: str | None = None,
 
 def _summary_batches(batches):
     for batch in batches:
-        found = [html.listing_summary(page, url)
-                 for url, page in zip(batch.column("url").to_pylist(), batch.column("html").to_pylist())]
+        found = [html.listing_summary(page, url) for url, page in _rows(batch, "url", "html")]
         yield pa.RecordBatch.from_arrays(
             [*[batch.column(c) for c in LISTING_COLUMNS],
              *[pa.array([s[name] for s in found], to_arrow_type(kind)) for name, kind in SUMMARY_FIELDS.items()]],
@@ -131,8 +135,7 @@ def pending_listing_pages(pages: DataFrame) -> DataFrame:
 def _review_batches(batches):
     for batch in batches:
         out = {"url": [], "review_link": [], "position": [], "review_text": [], "page_id": []}
-        for pid, url, link, page in zip(*(batch.column(c).to_pylist()
-                                          for c in ("page_id", "url", "review_link", "html"))):
+        for pid, url, link, page in _rows(batch, "page_id", "url", "review_link", "html"):
             for i, text in enumerate(html.review_texts(page)):
                 out["url"].append(url)
                 out["review_link"].append(link)
@@ -158,8 +161,7 @@ def extract_reviews(pages: DataFrame, among: DataFrame | None = None) -> DataFra
 
 def _next_batches(batches):
     for batch in batches:
-        nexts = [html.review_next_url(page, url)
-                 for url, page in zip(batch.column("url").to_pylist(), batch.column("html").to_pylist())]
+        nexts = [html.review_next_url(page, url) for url, page in _rows(batch, "url", "html")]
         yield pa.RecordBatch.from_arrays(
             [batch.column("review_link"), batch.column("page_no"), pa.array(nexts, pa.string())],
             ["review_link", "page_no", "next_url"])
@@ -205,7 +207,7 @@ def review_fetch_queue(raw_schools: DataFrame, review_pages: DataFrame) -> DataF
 
 def _text_count_batches(batches):
     for batch in batches:
-        counts = [len(html.review_texts(page)) for page in batch.column("html").to_pylist()]
+        counts = [len(html.review_texts(page)) for page, in _rows(batch, "html")]
         yield pa.RecordBatch.from_arrays(
             [batch.column("review_link"), batch.column("url"), batch.column("page_id"),
              batch.column("fetched_at"), pa.array(counts, pa.int64())],

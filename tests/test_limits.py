@@ -1,8 +1,9 @@
 """Inputs far larger or odder than usual: long chains, fields and pages, bad links, other time zones."""
 
 import datetime as dt
+import gc
 
-from schoolscope.functions.html import listing_cards, review_texts
+from schoolscope.functions.html import Element, listing_cards, review_next_url, review_texts
 from schoolscope.operators import dashboard
 from schoolscope.operators.entities import connected_labels
 from schoolscope.operators.enrich import plain_decimal
@@ -33,6 +34,17 @@ def test_deep_page_and_review_containers():
     assert review_texts(f'<section class="review-list-column">{review}</section>') == []
 
 
+def test_page_tree_is_freed_with_the_page():
+    """Without waiting for the garbage collector, so a task's memory does not grow with its pages."""
+    gc.collect()
+    gc.disable()
+    try:
+        assert review_next_url("<div><a class='anchor-button' href='/2'><i class='icon-chevron-right'></i></a></div>", "http://site/1") == "http://site/2"
+        assert not [x for x in gc.get_objects() if isinstance(x, Element)]
+    finally:
+        gc.enable()
+
+
 def test_malformed_link_keeps_the_card():
     card = '<li class="school-card"><a class="name">A</a><a href="http://[x/reviews/">r</a></li>'
     (row,) = listing_cards(card, "http://site/")
