@@ -184,10 +184,23 @@ def fitted(start: np.ndarray, moves: np.ndarray, outputs: np.ndarray, overall: n
     return Model(start / start.sum(), moves / moves.sum(1, keepdims=True), outputs / outputs.sum(0))
 
 
+def _packed(symbols: np.ndarray) -> bytes:
+    """Numbers as all their lowest bytes, then all second ones and so on.
+
+    Most numbers are small, so the higher bytes are long runs of zeros that
+    compress to almost nothing when texts are stored or shuffled.
+    """
+    return symbols.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def _unpacked(packed: bytes) -> np.ndarray:
+    return np.frombuffer(packed, np.uint8).reshape(4, -1).T.copy().view("<i4").ravel()
+
+
 def _numbered(symbols: pa.Array, rare: np.ndarray, first: int) -> list[np.ndarray]:
     """Texts of a batch as numbers, with its rarer words numbered through; ``rare`` counts those of each text."""
     before = np.cumsum(rare) - rare
-    texts = [np.frombuffer(x, np.int32) for x in symbols.to_pylist()]
+    texts = [_unpacked(x) for x in symbols.to_pylist()]
     return [np.where(t < first, t, t + shift) for t, shift in zip(texts, before.astype(np.int32))]
 
 
@@ -336,7 +349,7 @@ def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     def encode(texts: pa.Array):
         found = [sent.value.encode(t) for t in as_bytes(texts)]
-        return [[symbols.tobytes() for symbols, _ in found], [rare for _, rare in found]]
+        return [[_packed(symbols) for symbols, _ in found], [rare for _, rare in found]]
 
     (append_columns(narrow, "text", _ENCODED, encode, ["id", "part"]).withColumn("text_no", F.monotonically_increasing_id())
      .write.partitionBy("part").parquet(os.path.join(folder, "encoded")))

@@ -4,6 +4,7 @@ from collections import Counter
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from schoolscope.llm import language_model as lm
@@ -32,6 +33,16 @@ def test_forward_and_expected_counts(monkeypatch):
     assert lm.run_model(better, texts, False).scores.sum() > found.scores.sum()
 
 
+def test_stored_numbers_compress():
+    """Of frequent words three quarters of the bytes are runs of zeros."""
+    rng = np.random.default_rng(4)
+    for numbers in (rng.integers(0, 256, 20_000, np.int32), np.array([0, 2**31 - 1, 70_000], np.int32), np.empty(0, np.int32)):
+        packed = lm._packed(numbers)
+        assert len(packed) == numbers.nbytes and lm._unpacked(packed).tolist() == numbers.tolist()
+    frequent = rng.integers(0, 256, 20_000, np.int32)
+    assert len(pa.compress(lm._packed(frequent), "lz4_raw")) < 0.3 * frequent.nbytes
+
+
 def test_scores(documents, monkeypatch):
     """Two made-up languages: the model must beat word counts on documents it has not seen."""
     monkeypatch.setattr(lm, "OWN_WORDS", 60)
